@@ -42,3 +42,41 @@ def order_updates_batch_upsert(
     latest = latest_captures(t.order_updates).select(*ORDER_COLUMNS)
     merge_snapshot(store, "shop_orders", latest, "order_number", mode="upsert")
     return store.read("shop_orders")
+
+
+# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+
+ORDER_UPDATES_LATEST_SQL = """
+SELECT order_number, order_date, required_date, shipped_date, status, comments,
+       customer_number, extracted_at
+FROM (SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY extracted_at DESC) AS rn
+      FROM order_updates) r
+WHERE rn = 1
+"""
+
+_LATEST = f"""
+WITH latest AS (
+  SELECT order_number, order_date, required_date, shipped_date, status, comments, customer_number
+  FROM ({ORDER_UPDATES_LATEST_SQL}) x)
+"""
+
+ORDERS_AFTER_UPDATES_SQL = _LATEST + """
+SELECT * FROM latest
+UNION ALL
+SELECT o.* FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.order_number = o.order_number)
+"""
+
+ORDER_UPDATES_CHANGE_FEED_SQL = _LATEST + """,
+changed AS (SELECT * FROM latest EXCEPT SELECT * FROM shop_orders)
+SELECT c.*, CASE WHEN EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_number = c.order_number)
+                 THEN 'update' ELSE 'insert' END AS change_type
+FROM changed c
+"""
+
+CANCELLED_BY_COUNTRY_AFTER_UPDATES_SQL = f"""
+SELECT c.country, count(*) AS count
+FROM ({ORDERS_AFTER_UPDATES_SQL}) o JOIN shop_customers c ON o.customer_number = c.customer_number
+WHERE o.status = 'Cancelled'
+GROUP BY c.country
+"""

@@ -93,9 +93,18 @@ def customer_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_counts(customer_change_feed(spark, source_dir))
 
 
-def customer_snapshot_refresh_sync(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store a new customer snapshot version in line with the extract."""
-    return _refreshed(spark, source_dir, "shop_customers", "customer_extract", CUSTOMER_KEY, "sync")
+def customer_snapshot_refresh_sync(
+    spark: SparkSession, source_dir: str, *, store_root: str | None = None
+) -> DataFrame:
+    """Store a new customer snapshot version in line with the extract.
+
+    With ``store_root`` the store's current version is refreshed; a rerun
+    after a stop starts from the last committed version and ignores folders
+    of the interrupted write, and a rerun after success writes nothing.
+    """
+    return _refreshed(
+        spark, source_dir, "shop_customers", "customer_extract", CUSTOMER_KEY, "sync", store_root
+    )
 
 
 def customer_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,3 +178,114 @@ def product_lines_merge_upsert(spark: SparkSession, source_dir: str) -> DataFram
     return _refreshed(
         spark, source_dir, "product_lines", "product_lines_extract", PRODUCT_LINE_KEY, "upsert"
     )
+
+
+# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+
+
+def _resolved(source: str, key: str) -> str:
+    """CTEs: ``s`` distinct source rows, ``sv`` rows of valid keys."""
+    return f"""
+WITH s AS (SELECT DISTINCT * FROM {source}),
+     valid AS (SELECT {key} FROM s WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) = 1),
+     sv AS (SELECT * FROM s WHERE {key} IN (SELECT {key} FROM valid))
+"""
+
+
+def feed_sql(source: str, target: str, key: str) -> str:
+    """Inserts and updates of valid source keys, deletes of keys absent from the source."""
+    return _resolved(source, key) + f""",
+     changed AS (SELECT * FROM sv EXCEPT SELECT * FROM {target})
+SELECT c.*, CASE WHEN EXISTS (SELECT 1 FROM {target} t WHERE t.{key} = c.{key})
+                 THEN 'update' ELSE 'insert' END AS change_type
+FROM changed c
+UNION ALL
+SELECT t.*, 'delete' AS change_type FROM {target} t
+WHERE NOT EXISTS (SELECT 1 FROM {source} x WHERE x.{key} = t.{key})
+"""
+
+
+def sync_sql(source: str, target: str, key: str) -> str:
+    """Valid source rows, plus target rows of quarantined keys."""
+    return _resolved(source, key) + f"""
+SELECT * FROM sv
+UNION ALL
+SELECT t.* FROM {target} t
+WHERE EXISTS (SELECT 1 FROM s WHERE s.{key} = t.{key})
+  AND NOT EXISTS (SELECT 1 FROM sv WHERE sv.{key} = t.{key})
+"""
+
+
+def upsert_sql(source: str, target: str, key: str) -> str:
+    """Valid source rows, plus every target row whose key has no valid source row."""
+    return _resolved(source, key) + f"""
+SELECT * FROM sv
+UNION ALL
+SELECT t.* FROM {target} t WHERE NOT EXISTS (SELECT 1 FROM sv WHERE sv.{key} = t.{key})
+"""
+
+
+CUSTOMER_CHANGE_FEED_SQL = feed_sql("customer_extract", "shop_customers", CUSTOMER_KEY)
+
+CUSTOMER_CHANGE_COUNTS_SQL = f"""
+WITH feed AS ({CUSTOMER_CHANGE_FEED_SQL}),
+     kinds AS (SELECT * FROM (VALUES ('insert'), ('update'), ('delete')) v(change_type))
+SELECT k.change_type, CAST(count(f.change_type) AS BIGINT) AS row_count
+FROM kinds k LEFT JOIN feed f ON f.change_type = k.change_type
+GROUP BY k.change_type
+"""
+
+CUSTOMER_SNAPSHOT_REFRESH_SYNC_SQL = sync_sql("customer_extract", "shop_customers", CUSTOMER_KEY)
+CUSTOMER_MERGE_UPSERT_SQL = upsert_sql("customer_extract", "shop_customers", CUSTOMER_KEY)
+PRODUCT_LINES_CHANGE_FEED_SQL = feed_sql("product_lines_extract", "product_lines", PRODUCT_LINE_KEY)
+PRODUCT_LINES_REFRESH_SYNC_SQL = sync_sql("product_lines_extract", "product_lines", PRODUCT_LINE_KEY)
+PRODUCT_LINES_MERGE_UPSERT_SQL = upsert_sql("product_lines_extract", "product_lines", PRODUCT_LINE_KEY)
+
+CHANGED_CUSTOMER_ROWS_SQL = """
+SELECT * FROM customer_extract EXCEPT SELECT * FROM shop_customers
+"""
+
+EXTRACT_AND_SNAPSHOT_UNION_SQL = """
+SELECT * FROM customer_extract UNION ALL SELECT * FROM shop_customers
+"""
+
+EXTRACT_KEY_VALIDATION_SQL = """
+SELECT customer_number,
+       CASE WHEN customer_number IS NULL THEN 'null_key' ELSE 'conflicting_rows' END AS reason,
+       CAST(sum(c) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT) AS distinct_rows
+FROM (SELECT customer_number, count(*) AS c FROM customer_extract
+      GROUP BY customer_number, customer_name, contact_last_name, contact_first_name, phone,
+               address_line1, address_line2, city, state, postal_code, country,
+               sales_rep_employee_number, credit_limit) r
+GROUP BY customer_number
+HAVING customer_number IS NULL OR count(*) > 1
+"""
+
+EXTRACT_SNAPSHOT_VALUE_PAIRS_SQL = _resolved("customer_extract", CUSTOMER_KEY) + """
+SELECT sv.customer_number, sv.credit_limit AS new_credit_limit, sv.country AS new_country,
+       t.credit_limit AS old_credit_limit, t.country AS old_country
+FROM sv JOIN shop_customers t ON sv.customer_number = t.customer_number
+"""
+
+CUSTOMERS_DELETED_AT_SOURCE_SQL = """
+SELECT * FROM shop_customers t
+WHERE NOT EXISTS (SELECT 1 FROM customer_extract s WHERE s.customer_number = t.customer_number)
+"""
+
+SNAPSHOT_CUSTOMERS_IN_EXTRACT_SQL = """
+SELECT * FROM shop_customers t
+WHERE EXISTS (SELECT 1 FROM customer_extract s WHERE s.customer_number = t.customer_number)
+"""
+
+CUSTOMERS_WITHOUT_EQUAL_EXTRACT_ROW_SQL = """
+SELECT * FROM shop_customers t
+WHERE NOT EXISTS (
+  SELECT 1 FROM customer_extract s
+  WHERE s.customer_number = t.customer_number AND s.customer_name = t.customer_name
+    AND s.contact_last_name = t.contact_last_name AND s.contact_first_name = t.contact_first_name
+    AND s.phone = t.phone AND s.address_line1 = t.address_line1
+    AND s.address_line2 = t.address_line2 AND s.city = t.city AND s.state = t.state
+    AND s.postal_code = t.postal_code AND s.country = t.country
+    AND s.sales_rep_employee_number = t.sales_rep_employee_number
+    AND s.credit_limit = t.credit_limit)
+"""

@@ -50,3 +50,13 @@ def order_reference_check(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+
+ORDER_REFERENCE_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS dangling_rows FROM {child} c "
+    f"WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+    for name, (child, col, parent, pcol) in REFERENCES.items()
+)

@@ -77,3 +77,43 @@ def office_contacts_masked_report(
     stored = publish(office_contacts(staff, office_code), path, format=format)
     stored.show(truncate=50)
     return stored
+
+
+# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+
+_AT = "instr(email, '@')"
+_LP = f"substr(email, 1, {_AT} - 1)"
+
+
+def _mask_sql(text: str) -> str:
+    return (
+        f"CASE WHEN length({text}) >= 3 THEN left({text}, 1) || repeat('*', length({text}) - 2)"
+        f" || right({text}, 1) ELSE repeat('*', length({text})) END"
+    )
+
+
+EMAIL_LOCAL_PARTS_SQL = f"""
+SELECT employee_number, CASE WHEN {_AT} > 1 THEN {_LP} END AS local_part FROM staff
+"""
+
+STAFF_EMAIL_MASKS_SQL = f"""
+SELECT employee_number,
+       CASE WHEN {_AT} > 1 THEN {_mask_sql(_LP)} || substr(email, {_AT}) END AS masked_email
+FROM staff
+"""
+
+EMAIL_LOCAL_PART_REPLACED_SQL = f"""
+SELECT employee_number, replace(email, {_LP}, '*') AS replaced FROM staff WHERE {_AT} > 1
+"""
+
+EMAIL_CUSTOM_TRANSFORM_SQL = "SELECT employee_number, upper(email) AS email_upper FROM staff"
+
+CONTACT_NAME_MASKS_SQL = f"""
+SELECT customer_number, {_mask_sql('contact_last_name')} AS masked_last_name FROM shop_customers
+"""
+
+OFFICE_CONTACTS_MASKED_SQL = f"""
+SELECT first_name, last_name,
+       CASE WHEN {_AT} > 1 THEN {_mask_sql(_LP)} || substr(email, {_AT}) END AS "e-mail"
+FROM staff WHERE office_code = '5'
+"""

@@ -75,3 +75,32 @@ def end_to_end_refresh_and_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+
+
+def _flow_sql() -> str:
+    from snapmart.plans.changes import PRODUCT_LINES_REFRESH_SYNC_SQL
+    from snapmart.plans.contacts import OFFICE_CONTACTS_MASKED_SQL
+    from snapmart.plans.orders import CANCELLED_BY_COUNTRY_SQL
+
+    revenue = """
+      SELECT p.product_line, sum(l.quantity_ordered * l.price_each) AS revenue
+      FROM (SELECT DISTINCT * FROM order_details) l
+      JOIN shop_orders o ON l.order_number = o.order_number
+      JOIN product_catalog p ON l.product_code = p.product_code
+      WHERE o.status = 'Shipped'
+        AND o.order_date BETWEEN DATE '2005-01-01' AND DATE '2005-12-31'
+        AND p.product_line IN (SELECT product_line FROM ({PL}) pl)
+      GROUP BY p.product_line""".replace("{PL}", PRODUCT_LINES_REFRESH_SYNC_SQL)
+    return f"""
+SELECT 'product_lines' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM ({PRODUCT_LINES_REFRESH_SYNC_SQL}) a
+UNION ALL SELECT 'cancelled_count_by_country', CAST(count(*) AS BIGINT) FROM ({CANCELLED_BY_COUNTRY_SQL}) b
+UNION ALL SELECT 'revenue_product_line', CAST(count(*) AS BIGINT) FROM ({revenue}) c
+UNION ALL SELECT 'office_{REPORT_OFFICE}_contacts', CAST(count(*) AS BIGINT) FROM ({OFFICE_CONTACTS_MASKED_SQL}) d
+"""
+
+
+FLOW_TABLE_COUNTS_SQL = _flow_sql()

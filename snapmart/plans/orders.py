@@ -201,3 +201,73 @@ def customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per stored country value, NULL a group of its own."""
     customers = SourceTables(spark, source_dir).shop_customers
     return customers.groupBy("country").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+
+CANCELLED_ORDERS_SQL = """
+SELECT order_number, customer_number FROM shop_orders WHERE status = 'Cancelled'
+"""
+
+SHIPPED_ORDERS_2005_SQL = """
+SELECT order_number, customer_number, order_date FROM shop_orders
+WHERE status = 'Shipped' AND order_date BETWEEN DATE '2005-01-01' AND DATE '2005-12-31'
+"""
+
+ORDERS_WITH_CUSTOMERS_SQL = """
+SELECT o.order_number, o.customer_number AS order_customer_number,
+       c.customer_number, c.customer_name
+FROM shop_orders o JOIN shop_customers c ON o.customer_number = c.customer_number
+"""
+
+CANCELLED_BY_COUNTRY_SQL = """
+SELECT c.country, count(*) AS count
+FROM shop_orders o JOIN shop_customers c ON o.customer_number = c.customer_number
+WHERE o.status = 'Cancelled'
+GROUP BY c.country
+"""
+
+TOP_COUNTRY_BY_CANCELLATIONS_SQL = f"""
+SELECT * FROM ({CANCELLED_BY_COUNTRY_SQL}) r
+ORDER BY count DESC, country ASC NULLS LAST LIMIT 1
+"""
+
+TOP_TWO_COUNTRIES_BY_CANCELLATIONS_SQL = f"""
+SELECT * FROM ({CANCELLED_BY_COUNTRY_SQL}) r
+ORDER BY count DESC, country ASC NULLS LAST LIMIT 2
+"""
+
+COUNTRIES_RANKED_BY_ORDERS_SQL = """
+SELECT country, order_count,
+       row_number() OVER (ORDER BY order_count DESC, country ASC NULLS LAST) AS position
+FROM (SELECT c.country, count(*) AS order_count
+      FROM shop_orders o JOIN shop_customers c ON o.customer_number = c.customer_number
+      GROUP BY c.country) r
+"""
+
+ORDER_STATUS_BY_COUNTRY_SQL = """
+SELECT c.country, o.status, count(*) AS order_count
+FROM shop_orders o JOIN shop_customers c ON o.customer_number = c.customer_number
+GROUP BY c.country, o.status
+"""
+
+_CANCELLED_LINES = """
+WITH l AS (SELECT DISTINCT * FROM order_details),
+     co AS (SELECT o.order_number, c.country
+            FROM shop_orders o JOIN shop_customers c ON o.customer_number = c.customer_number
+            WHERE o.status = 'Cancelled')
+"""
+
+CANCELLED_LINES_BY_COUNTRY_SQL = _CANCELLED_LINES + """
+SELECT co.country, count(*) AS line_count
+FROM l JOIN co ON l.order_number = co.order_number GROUP BY co.country
+"""
+
+CANCELLED_UNITS_BY_COUNTRY_SQL = _CANCELLED_LINES + """
+SELECT co.country, CAST(sum(l.quantity_ordered) AS BIGINT) AS unit_count
+FROM l JOIN co ON l.order_number = co.order_number GROUP BY co.country
+"""
+
+CUSTOMERS_PER_COUNTRY_SQL = """
+SELECT country, count(*) AS row_count FROM shop_customers GROUP BY country
+"""

@@ -172,3 +172,57 @@ def product_lines_preview(spark: SparkSession, source_dir: str, n: int = 5, widt
         .limit(n)
         .select("product_line", F.substring("text_description", 1, width).alias("text_description"))
     )
+
+
+# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+
+ENRICHED_LINES_SQL = """
+SELECT l.order_number, l.product_code, l.order_line_number, l.quantity_ordered, l.price_each,
+       o.status, o.order_date, p.product_line
+FROM (SELECT DISTINCT * FROM order_details) l
+JOIN shop_orders o ON l.order_number = o.order_number
+JOIN product_catalog p ON l.product_code = p.product_code
+JOIN product_lines pl ON p.product_line = pl.product_line
+"""
+
+ORDER_LINE_AMOUNTS_SQL = """
+SELECT order_number, product_code, quantity_ordered * price_each AS amount
+FROM (SELECT DISTINCT * FROM order_details) l
+"""
+
+PRODUCT_LINE_OF_PRODUCTS_SQL = "SELECT product_code, product_line FROM product_catalog"
+
+REVENUE_BY_PRODUCT_LINE_ALL_ORDERS_SQL = f"""
+SELECT product_line, sum(quantity_ordered * price_each) AS revenue
+FROM ({ENRICHED_LINES_SQL}) e GROUP BY product_line
+"""
+
+_SHIPPED_2005 = "status = 'Shipped' AND order_date BETWEEN DATE '2005-01-01' AND DATE '2005-12-31'"
+
+REVENUE_BY_PRODUCT_LINE_2005_SQL = f"""
+SELECT product_line, sum(quantity_ordered * price_each) AS revenue
+FROM ({ENRICHED_LINES_SQL}) e WHERE {_SHIPPED_2005} GROUP BY product_line
+"""
+
+TOP_PRODUCT_LINE_BY_REVENUE_2005_SQL = f"""
+SELECT * FROM ({REVENUE_BY_PRODUCT_LINE_2005_SQL}) r
+ORDER BY revenue DESC NULLS LAST, product_line LIMIT 1
+"""
+
+PRODUCT_LINE_UNITS_2005_SQL = f"""
+SELECT product_line, CAST(sum(quantity_ordered) AS BIGINT) AS units,
+       sum(quantity_ordered * price_each) AS revenue
+FROM ({ENRICHED_LINES_SQL}) e WHERE {_SHIPPED_2005} GROUP BY product_line
+"""
+
+REVENUE_BY_LINE_YEAR_STATUS_SQL = f"""
+SELECT product_line, CAST(year(order_date) AS INT) AS order_year, status,
+       CAST(sum(quantity_ordered) AS BIGINT) AS units,
+       sum(quantity_ordered * price_each) AS revenue
+FROM ({ENRICHED_LINES_SQL}) e GROUP BY product_line, year(order_date), status
+"""
+
+PRODUCT_LINES_PREVIEW_SQL = """
+SELECT product_line, substr(text_description, 1, 20) AS text_description
+FROM product_lines ORDER BY product_line LIMIT 5
+"""

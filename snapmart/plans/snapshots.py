@@ -94,3 +94,15 @@ def snapshot_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingested_store(spark, source_dir).manifest()
 
 
+
+
+# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+
+INGEST_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}"
+    for name in SOURCE_TABLES
+)
+
+ORDER_DETAILS_SNAPSHOT_SQL = "SELECT * FROM order_details"
+PRODUCT_CATALOG_SNAPSHOT_SQL = "SELECT * FROM product_catalog"
+SHIPPED_ORDERS_SNAPSHOT_SQL = "SELECT * FROM shop_orders WHERE status = 'Shipped'"
