@@ -229,15 +229,19 @@ def apply_changes(
     return flagged.where(~F.col("_change").isin(*DROPPED)).drop("_change")
 
 
-def change_counts(flagged_or_feed: DataFrame, column: str = "change_type") -> DataFrame:
-    """Rows per change type, with all three types present (0 when absent)."""
-    spark = flagged_or_feed.sparkSession
-    types = spark.createDataFrame([(t,) for t in CHANGE_TYPES], f"{column} STRING")
-    counts = flagged_or_feed.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
-    return types.join(counts, column, "left").select(
-        F.col(column).alias("change_type"),
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+def change_counts(feed: DataFrame, column: str = "change_type") -> DataFrame:
+    """Rows per change type, all three types present (0 when absent).
+
+    One global aggregate (partial per task, a single row to combine), then
+    unpivoted into one row per type.
+    """
+    counts = feed.agg(
+        *[F.count(F.when(F.col(column) == F.lit(t), F.lit(1))).alias(f"_{t}") for t in CHANGE_TYPES]
     )
+    pairs = ", ".join(f"'{t}', _{t}" for t in CHANGE_TYPES)
+    return counts.select(
+        F.expr(f"stack({len(CHANGE_TYPES)}, {pairs}) AS (change_type, row_count)")
+    ).select("change_type", F.col("row_count").cast("bigint"))
 
 
 def latest_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str) -> DataFrame:

@@ -54,8 +54,16 @@ def country_of_customer(customers: DataFrame) -> DataFrame:
 
 
 def ranked(df: DataFrame, measure: str, label: str = "country") -> DataFrame:
-    """Sort by ``measure`` descending (NULL last), then ``label`` ascending with NULL last."""
-    return df.orderBy(F.col(measure).desc_nulls_last(), F.col(label).asc_nulls_last())
+    """Sort by ``measure`` descending (NULL last), then ``label`` ascending with NULL last.
+
+    Only for rankings of aggregated groups, one row per distinct label (a
+    country, a product line): their size depends on the number of labels,
+    not on the data, so they are sorted in one partition. That skips the
+    sampling job a range-partitioned global sort would run.
+    """
+    return df.coalesce(1).sortWithinPartitions(
+        F.col(measure).desc_nulls_last(), F.col(label).asc_nulls_last()
+    )
 
 
 def orders_per_country(
@@ -83,9 +91,11 @@ def orders_per_country_status(orders: DataFrame, customers: DataFrame) -> DataFr
 def cancelled_line_measures(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per country: lines (repeats once) and units of cancelled orders of known customers."""
     cancelled = with_status(orders, CANCELLED).select("order_number", "customer_number")
+    # Join first: only the lines of cancelled orders reach the de-duplication.
     per_customer = (
-        distinct_lines(lines.select("order_number", "product_code", "quantity_ordered"))
-        .join(cancelled, "order_number")
+        distinct_lines(
+            lines.select("order_number", "product_code", "quantity_ordered").join(cancelled, "order_number")
+        )
         .groupBy("customer_number")
         .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity_ordered").alias("_units"))
     )

@@ -58,14 +58,17 @@ def line_totals(
         F.sum("quantity_ordered").alias("_units"),
         F.sum(line_amount("quantity_ordered", "price_each")).alias("_revenue"),
     )
-    return (
-        per_product.join(listed_products(products, product_lines), "product_code")
+    # Grouping by product line commutes with keeping listed lines only, so the
+    # listed-line filter runs on the per-line totals, a handful of rows.
+    per_line = (
+        per_product.join(products.select("product_code", "product_line"), "product_code")
         .groupBy("product_line", *cols)
         .agg(
             F.sum("_units").cast("bigint").alias("units"),
             F.sum("_revenue").cast(REVENUE_TYPE).alias("revenue"),
         )
     )
+    return per_line.join(small_side(product_lines.select("product_line")), "product_line", "left_semi")
 
 
 def shipped_2005(orders: DataFrame) -> DataFrame:

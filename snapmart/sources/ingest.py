@@ -17,7 +17,7 @@ def parquet_tables(
 ) -> dict[str, Callable[[], DataFrame]]:
     """Readers for source tables stored as ``<source_dir>/<name>.parquet``."""
     names = names or list(SOURCE_TABLES)
-    return {n: (lambda n=n: read_source(spark, source_dir, n)) for n in names}
+    return {n: (lambda n=n: read_source(spark, source_dir, n, verify=True)) for n in names}
 
 
 def _store_one(store: SnapshotStore, name: str, reader: Callable[[], DataFrame]) -> None:

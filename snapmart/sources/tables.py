@@ -28,16 +28,21 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read source table ``name`` from ``source_dir`` and enforce its declared schema.
-
-    Column pruning and filter pushdown still reach the Parquet scan, since the
-    check only compares schemas and adds no projection.
+def read_source(spark: SparkSession, source_dir: str, name: str, *, verify: bool = False) -> DataFrame:
+    """Read source table ``name`` from ``source_dir``.
+
+    Declared tables are read with their declared schema, which spares the
+    footer-reading job of schema inference. With ``verify`` the schema is
+    taken from the stored files instead and must equal the declared one
+    (ingest does this, so a changed source table fails before it is copied).
+    Column pruning and filter pushdown reach the Parquet scan either way.
     """
-    df = spark.read.parquet(source_path(source_dir, name))
-    if name in SOURCE_TABLES:
-        check_schema(df, schema_of(name), name)
-    return df
+    path = source_path(source_dir, name)
+    if name not in SOURCE_TABLES:
+        return spark.read.parquet(path)
+    if verify:
+        return check_schema(spark.read.parquet(path), schema_of(name), name)
+    return spark.read.schema(schema_of(name)).parquet(path)
 
 
 class SourceTables:

@@ -112,4 +112,4 @@ def test_schema_mismatch_fails(spark, scratch):
     )
     assert "offices" in SOURCE_TABLES
     with pytest.raises(SchemaMismatch):
-        read_source(spark, scratch, "offices")
+        read_source(spark, scratch, "offices", verify=True)
