@@ -75,7 +75,11 @@ def merge_snapshot(
         if not any(changes.values()):
             return MergeResult(table, current, False, changes, quarantined)
         new_rows = staged.df.where(~F.col("_change").isin(*DROPPED)).drop("_change")
+        expected = sum(n for label, n in counts.items() if label not in DROPPED)
         version = store.replace(table, new_rows, based_on=current, mode=mode, changes=changes)
+        stored = store.commit_info(table, version)["rows"]
+        if stored != expected:
+            raise IOError(f"{table} v{version}: read back {stored} rows, expected {expected}")
         return MergeResult(table, version, True, changes, quarantined)
     finally:
         staged.drop()

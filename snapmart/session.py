@@ -13,6 +13,26 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+# Runtime settings the jobs are designed for: adaptive execution re-plans joins
+# on measured sizes, splits skewed partitions (a hot customer or product) and
+# merges small shuffle partitions.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def tune(spark: SparkSession, conf: dict[str, str] | None = None) -> SparkSession:
+    """Apply :data:`RECOMMENDED_CONF` (or ``conf``) to the session's runtime settings."""
+    for key, value in (conf or RECOMMENDED_CONF).items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
