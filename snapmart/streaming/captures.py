@@ -10,8 +10,9 @@ Per micro-batch the job
    ``captured_at`` remembers the capture time behind every row, and keeps a
    capture only if it is newer than that time, so an older capture never
    replaces a newer one and a repeat changes nothing,
-3. derives, from the rows that changed, the change of the cancelled-order
-   count per customer country (old row -1, new row +1), and
+3. derives, from the batch's orders and the rows they replace, the change
+   of the cancelled-order count per customer country (old row -1, new row
+   +1), so the counts never need a pass over all orders, and
 4. commits a new orders version, then a new counts version, each tagged
    with the batch id.
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from snapmart.operators.changes import latest_per_key
 from snapmart.plans.orders import CANCELLED, orders_per_country
 from snapmart.schemas import ORDER_COLUMNS, schema_of
-from snapmart.session import Staged, new_work_dir
+from snapmart.session import new_work_dir
 from snapmart.sources.snapshots import SnapshotStore, publish
 from snapmart.sources.tables import SourceTables
 
@@ -102,47 +103,41 @@ class CaptureStream:
         spark = self.store.spark
         latest = latest_per_key(captures.select(*ORDER_COLUMNS, TIME), KEY, TIME)
         cur = self.store.read(ORDERS)
-        new = latest.select(KEY, F.struct(*[c for c in ORDER_COLUMNS if c != KEY], TIME).alias("_new"))
-        old = cur.select(KEY, F.struct(*[c for c in ORDER_COLUMNS if c != KEY], SEEN).alias("_old"))
-        joined = old.join(new, KEY, "full_outer")
+        values = [c for c in ORDER_COLUMNS if c != KEY]
+        new = latest.select(KEY, F.struct(*values, TIME).alias("_new"))
+        old = cur.select(KEY, F.struct(*values, SEEN).alias("_old"))
         take_new = F.col("_new").isNotNull() & (
             F.col("_old").isNull()
             | F.col(f"_old.{SEEN}").isNull()
             | (F.col(f"_new.{TIME}") > F.col(f"_old.{SEEN}"))
         )
+
+        # Change of the cancelled count, from the batch's orders only: the old
+        # row leaves its customer's country, the new row joins its customer's.
+        pairs = new.join(old, KEY, "left").where(take_new)
+        was = F.col("_old").isNotNull() & (F.col("_old.status") == F.lit(CANCELLED))
+        now = F.col("_new.status") == F.lit(CANCELLED)
+        signed = pairs.select(
+            F.col("_old.customer_number").alias("customer_number"), F.when(was, -1).otherwise(0).alias("_d")
+        ).unionByName(
+            pairs.select(F.col("_new.customer_number").alias("customer_number"), F.when(now, 1).otherwise(0).alias("_d"))
+        )
+        per_customer = signed.where(F.col("_d") != 0).groupBy("customer_number").agg(F.sum("_d").alias("_d"))
+        delta = (
+            per_customer.join(self.customers.select("customer_number", "country"), "customer_number")
+            .groupBy("country")
+            .agg(F.sum("_d").cast("bigint").alias("_delta"))
+        )
+        delta_path = new_work_dir(spark, f"capture-delta-{batch_id}")
+        delta.write.mode("errorifexists").parquet(delta_path)
+
+        # The new version: every order once, the capture where it is newer.
+        joined = old.join(new, KEY, "full_outer")
         cols = [F.col(KEY)]
-        for c in ORDER_COLUMNS[1:]:
+        for c in values:
             cols.append(F.when(take_new, F.col(f"_new.{c}")).otherwise(F.col(f"_old.{c}")).alias(c))
         cols.append(F.when(take_new, F.col(f"_new.{TIME}")).otherwise(F.col(f"_old.{SEEN}")).alias(SEEN))
-        # Per-order change of the cancelled count, attributed to old and new customer.
-        was = F.col("_old").isNotNull() & (F.col("_old.status") == F.lit(CANCELLED))
-        now = F.when(take_new, F.col("_new.status") == F.lit(CANCELLED)).otherwise(was)
-        cols += [
-            F.col("_old.customer_number").alias("_old_customer"),
-            F.when(was, -1).otherwise(0).alias("_minus"),
-            F.when(now, 1).otherwise(0).alias("_plus"),
-            take_new.alias("_taken"),
-        ]
-        staged = Staged(spark, joined.select(*cols), f"captures-{batch_id}")
-        try:
-            rows = staged.df
-            touched = rows.where("_taken")
-            signed = touched.select(F.col("_old_customer").alias("customer_number"), F.col("_minus").alias("_d")).unionByName(
-                touched.select("customer_number", F.col("_plus").alias("_d"))
-            ).where(F.col("_d") != 0)
-            per_customer = signed.groupBy("customer_number").agg(F.sum("_d").alias("_d"))
-            delta = (
-                per_customer.join(self.customers.select("customer_number", "country"), "customer_number")
-                .groupBy("country")
-                .agg(F.sum("_d").cast("bigint").alias("_delta"))
-            )
-            delta_path = new_work_dir(spark, f"capture-delta-{batch_id}")
-            delta.write.mode("errorifexists").parquet(delta_path)
-            self.store.replace(
-                ORDERS, rows.select(*ORDER_COLUMNS, SEEN), batch_id=batch_id, delta_path=delta_path
-            )
-        finally:
-            staged.drop()
+        self.store.replace(ORDERS, joined.select(*cols), batch_id=batch_id, delta_path=delta_path)
 
     # -- running ------------------------------------------------------------------------
     def run(self, captures_path: str, *, files_per_batch: int | None = None, glob: str | None = None) -> None:
