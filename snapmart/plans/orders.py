@@ -39,14 +39,16 @@ def year_bounds(year: int) -> tuple[dt.date, dt.date]:
     return dt.date(year, 1, 1), dt.date(year, 12, 31)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, order_columns: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Order lines with exact repeats once.
 
     Lines equal in (order_number, product_code) are copies of each other at
     the source, so de-duplicating on that key is exact and lets the rest of
-    the row be pruned to the columns a query uses.
+    the row be pruned to the columns a query uses. ``order_columns`` are
+    columns joined from the order, fixed by order_number; they are grouped
+    on rather than carried, which keeps the aggregate hash-based.
     """
-    return lines.dropDuplicates(["order_number", "product_code"])
+    return lines.dropDuplicates(["order_number", "product_code", *order_columns])
 
 
 def country_of_customer(customers: DataFrame) -> DataFrame:

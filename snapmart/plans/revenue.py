@@ -53,7 +53,7 @@ def line_totals(
     cols = list(order_columns)
     o = orders.select("order_number", *cols)
     l = lines.select("order_number", "product_code", "quantity_ordered", "price_each")
-    kept = distinct_lines(l.join(o, "order_number"))
+    kept = distinct_lines(l.join(o, "order_number"), cols)
     per_product = kept.groupBy("product_code", *cols).agg(
         F.sum("quantity_ordered").alias("_units"),
         F.sum(line_amount("quantity_ordered", "price_each")).alias("_revenue"),
@@ -79,7 +79,12 @@ def enriched_lines(
     lines: DataFrame, orders: DataFrame, products: DataFrame, product_lines: DataFrame
 ) -> DataFrame:
     """Each distinct line with its order's status and date and its product line."""
-    kept = distinct_lines(lines).join(orders.select("order_number", "status", "order_date"), "order_number")
+    # Join first: a shuffled join on order_number leaves the lines clustered so
+    # that de-duplicating on (order_number, product_code) needs no second shuffle.
+    kept = distinct_lines(
+        lines.join(orders.select("order_number", "status", "order_date"), "order_number"),
+        ("status", "order_date"),
+    )
     return kept.join(listed_products(products, product_lines), "product_code").select(
         "order_number",
         "product_code",
