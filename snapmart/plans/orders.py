@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapmart.session import new_work_dir
+from snapmart.session import fits_broadcast, new_work_dir
 from snapmart.sources.snapshots import publish
 from snapmart.sources.tables import SourceTables
 
@@ -68,47 +68,59 @@ def ranked(df: DataFrame, measure: str, label: str = "country") -> DataFrame:
     )
 
 
+def _per_country(
+    facts: DataFrame, customers: DataFrame, keys: list[str], measures: dict, finals: dict
+) -> DataFrame:
+    """Aggregate order facts per customer country (and ``keys``).
+
+    ``measures`` are aggregates over the facts, ``finals`` combine them
+    across customers. When the customer dimension is within the broadcast
+    bound, it is broadcast onto the facts and each country is aggregated
+    once; a broadcast join is indifferent to a customer holding a large
+    share of the orders. Beyond the bound the facts are first aggregated
+    per customer (combined before the shuffle, so a hot customer costs one
+    row per task) and then joined to customers in a shuffled join.
+    """
+    countries = country_of_customer(customers)
+    if fits_broadcast(countries):
+        joined = facts.join(F.broadcast(countries), "customer_number")
+        return joined.groupBy("country", *keys).agg(*[m.alias(n) for n, m in finals.items()])
+    per_customer = facts.groupBy("customer_number", *keys).agg(*[m.alias(n) for n, m in measures.items()])
+    joined = per_customer.join(countries, "customer_number")
+    return joined.groupBy("country", *keys).agg(
+        *[F.sum(n).cast("bigint").alias(n) for n in measures]
+    )
+
+
 def orders_per_country(
     orders: DataFrame, customers: DataFrame, *, status: str | None = CANCELLED, name: str = "count"
 ) -> DataFrame:
-    """Orders per customer country, optionally of one status.
-
-    Orders are first counted per customer (combined before the shuffle, so a
-    customer with a large share of all orders costs one row per task), then
-    joined to customers, then summed per country.
-    """
+    """Orders per customer country, optionally of one status; orders of unknown customers drop out."""
     sel = with_status(orders, status) if status is not None else orders
-    per_customer = sel.groupBy("customer_number").agg(F.count(F.lit(1)).alias("_n"))
-    joined = per_customer.join(country_of_customer(customers), "customer_number")
-    return joined.groupBy("country").agg(F.sum("_n").cast("bigint").alias(name))
+    n = F.count(F.lit(1))
+    return _per_country(sel.select("customer_number"), customers, [], {name: n}, {name: n})
 
 
 def orders_per_country_status(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders per (country, status), every status at once."""
-    per_customer = orders.groupBy("customer_number", "status").agg(F.count(F.lit(1)).alias("_n"))
-    joined = per_customer.join(country_of_customer(customers), "customer_number")
-    return joined.groupBy("country", "status").agg(F.sum("_n").cast("bigint").alias("order_count"))
+    n = F.count(F.lit(1))
+    facts = orders.select("customer_number", "status")
+    return _per_country(facts, customers, ["status"], {"order_count": n}, {"order_count": n})
 
 
 def cancelled_line_measures(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per country: lines (repeats once) and units of cancelled orders of known customers."""
     cancelled = with_status(orders, CANCELLED).select("order_number", "customer_number")
     # Join first: only the lines of cancelled orders reach the de-duplication.
-    per_customer = (
-        distinct_lines(
-            lines.select("order_number", "product_code", "quantity_ordered").join(cancelled, "order_number")
-        )
-        .groupBy("customer_number")
-        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity_ordered").alias("_units"))
-    )
-    return (
-        per_customer.join(country_of_customer(customers), "customer_number")
-        .groupBy("country")
-        .agg(
-            F.sum("_lines").cast("bigint").alias("line_count"),
-            F.sum("_units").cast("bigint").alias("unit_count"),
-        )
+    kept = distinct_lines(
+        lines.select("order_number", "product_code", "quantity_ordered").join(cancelled, "order_number"),
+        ("customer_number",),
     )
+    aggs = {
+        "line_count": F.count(F.lit(1)),
+        "unit_count": F.sum("quantity_ordered").cast("bigint"),
+    }
+    return _per_country(kept, customers, [], aggs, aggs)
 
 
 def with_position(df: DataFrame, measure: str, label: str = "country") -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from snapmart.operators.changes import compare
 from snapmart.plans import contacts, orders, revenue
+from snapmart.session import BROADCAST_CONF
 from snapmart.sources.tables import SourceTables
 
 
@@ -41,12 +42,24 @@ def test_line_revenue_reads_only_needed_columns(spark, sf_dir):
     assert not any("product_description" in s or "order_line_number" in s for s in schemas)
 
 
-def test_cancelled_orders_are_counted_per_customer_before_the_join(spark, sf_dir):
+def test_large_customer_tables_are_joined_after_counting_per_customer(spark, sf_dir):
     t = SourceTables(spark, sf_dir)
-    df = orders.orders_per_country(t.shop_orders, t.shop_customers)
+    spark.conf.set(BROADCAST_CONF, "0")
+    try:
+        df = orders.orders_per_country(t.shop_orders, t.shop_customers)
+    finally:
+        spark.conf.unset(BROADCAST_CONF)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [customer_number" in plan[join_at:]
+    assert "strategy=broadcast" not in plan
+
+
+def test_small_customer_tables_are_broadcast(spark, sf_dir):
+    t = SourceTables(spark, sf_dir)
+    plan = orders.orders_per_country(t.shop_orders, t.shop_customers)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+    assert "Aggregate [customer_number" not in plan
 
 
 def test_masking_reports_run_without_python(spark, sf_dir):

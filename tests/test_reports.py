@@ -6,6 +6,7 @@ import pytest
 from snapmart.plans.contacts import office_contacts
 from snapmart.plans.orders import cancelled_line_measures, orders_per_country, ranked
 from snapmart.plans.revenue import line_totals, shipped_2005
+from snapmart.session import BROADCAST_CONF
 
 # Small invented tables that reproduce the published answers and edge cases.
 CUSTOMERS = [(1, "New Zealand"), (2, "New Zealand"), (3, "Spain"), (4, "USA"), (5, None)]
@@ -40,6 +41,15 @@ PRODUCTS = [("P1", "Classic Cars"), ("P2", "Motorcycles"), ("P3", "Unlisted")]
 LINE_NAMES = ["Classic Cars", "Motorcycles", "Planes", "Ships", "Trains", "Trucks and Buses", "Vintage Cars"]
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def plan_kind(spark, request):
+    """Run each report with small dimensions broadcast, and with every dimension treated as large."""
+    if request.param == "shuffled":
+        spark.conf.set(BROADCAST_CONF, "0")
+    yield request.param
+    spark.conf.unset(BROADCAST_CONF)
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     customers = spark.createDataFrame(CUSTOMERS, "customer_number bigint, country string")
@@ -56,13 +66,13 @@ def tables(spark):
     return customers, orders, lines, products, product_lines
 
 
-def test_cancelled_orders_by_country(tables):
+def test_cancelled_orders_by_country(plan_kind, tables):
     customers, orders, *_ = tables
     got = [tuple(r) for r in ranked(orders_per_country(orders, customers), "count").collect()]
     assert got == [("New Zealand", 2), ("Spain", 1), (None, 1)]
 
 
-def test_cancelled_lines_and_units(tables):
+def test_cancelled_lines_and_units(plan_kind, tables):
     customers, orders, lines, *_ = tables
     m = cancelled_line_measures(orders, customers, lines)
     assert [tuple(r) for r in ranked(m.select("country", "line_count"), "line_count").collect()] == [
@@ -75,7 +85,7 @@ def test_cancelled_lines_and_units(tables):
     ]
 
 
-def test_revenue_by_product_line_2005(tables):
+def test_revenue_by_product_line_2005(plan_kind, tables):
     _, orders, lines, products, product_lines = tables
     totals = line_totals(lines, shipped_2005(orders), products, product_lines)
     by_revenue = ranked(totals.select("product_line", "revenue"), "revenue", "product_line").collect()
@@ -88,7 +98,7 @@ def test_revenue_by_product_line_2005(tables):
     assert totals.schema["revenue"].dataType.simpleString() == "decimal(31,2)"
 
 
-def test_repeated_lines_count_once(spark, tables):
+def test_repeated_lines_count_once(plan_kind, spark, tables):
     _, orders, lines, products, product_lines = tables
     doubled = lines.unionByName(lines)
     a = line_totals(doubled, shipped_2005(orders), products, product_lines).collect()
