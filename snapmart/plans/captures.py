@@ -44,7 +44,7 @@ def order_updates_batch_upsert(
     return store.read("shop_orders")
 
 
-# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+# -- SQL stating each job's result over the source tables as views (checked in DuckDB) --
 
 ORDER_UPDATES_LATEST_SQL = """
 SELECT order_number, order_date, required_date, shipped_date, status, comments,

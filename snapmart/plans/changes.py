@@ -180,7 +180,7 @@ def product_lines_merge_upsert(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+# -- SQL stating each job's result over the source tables as views (checked in DuckDB) --
 
 
 def _resolved(source: str, key: str) -> str:

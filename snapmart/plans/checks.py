@@ -52,7 +52,7 @@ def order_reference_check(
     return out
 
 
-# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+# -- SQL stating each job's result over the source tables as views (checked in DuckDB) --
 
 ORDER_REFERENCE_CHECK_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS dangling_rows FROM {child} c "

@@ -18,7 +18,7 @@ from snapmart.session import new_work_dir
 from snapmart.sources.snapshots import publish
 from snapmart.sources.tables import SourceTables
 
-# The office whose staff the contact report lists (the reference's choice).
+# The office whose staff the contact report lists by default.
 REPORT_OFFICE = "5"
 
 
@@ -79,7 +79,7 @@ def office_contacts_masked_report(
     return stored
 
 
-# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+# -- SQL stating each job's result over the source tables as views (checked in DuckDB) --
 
 _AT = "instr(email, '@')"
 _LP = f"substr(email, 1, {_AT} - 1)"

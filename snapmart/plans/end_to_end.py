@@ -77,7 +77,7 @@ def end_to_end_refresh_and_report(
     return out
 
 
-# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+# -- SQL stating each job's result over the source tables as views (checked in DuckDB) --
 
 
 def _flow_sql() -> str:

@@ -227,7 +227,7 @@ def customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.groupBy("country").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+# -- SQL stating each job's result over the source tables as views (checked in DuckDB) --
 
 CANCELLED_ORDERS_SQL = """
 SELECT order_number, customer_number FROM shop_orders WHERE status = 'Cancelled'

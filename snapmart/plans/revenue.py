@@ -195,7 +195,7 @@ def product_lines_preview(spark: SparkSession, source_dir: str, n: int = 5, widt
     )
 
 
-# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+# -- SQL stating each job's result over the source tables as views (checked in DuckDB) --
 
 ENRICHED_LINES_SQL = """
 SELECT l.order_number, l.product_code, l.order_line_number, l.quantity_ordered, l.price_each,

@@ -96,7 +96,7 @@ def snapshot_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-# -- reference SQL (DuckDB or Spark SQL over the source tables as views) -----------------
+# -- SQL stating each job's result over the source tables as views (checked in DuckDB) --
 
 INGEST_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}"

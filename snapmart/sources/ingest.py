@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart.schemas import SOURCE_TABLES, schema_of
 from snapmart.sources.snapshots import SnapshotExists, SnapshotStore
@@ -44,8 +47,12 @@ def ingest(
     table is written again beside them. Tables are written by up to
     ``parallelism`` concurrent Spark jobs.
 
-    Returns table_name, row_count, counted from the stored snapshots.
+    The completed snapshots (table, version, files, rows, bytes) are
+    recorded in a manifest table under ``<root>/_manifests/``. Returns
+    table_name, row_count as recorded there.
     """
+    if not sources:
+        return store.spark.createDataFrame([], "table_name STRING, row_count BIGINT")
     todo, refused = [], []
     for name in sources:
         if store.current_version(name) is None:
@@ -64,4 +71,8 @@ def ingest(
     if errors:
         first = next(iter(errors.values()))
         raise RuntimeError(f"ingest failed for {sorted(errors)}: {first}") from first
-    return store.manifest(list(sources)).select("table_name", "row_count")
+    manifest = store.manifest(list(sources))
+    versions = [F.when(F.col("table_name") == F.lit(n), F.lit(store.current_version(n))) for n in sources]
+    path = f"{store.root}/_manifests/ingest-{uuid.uuid4().hex[:12]}"
+    manifest.withColumn("version", F.coalesce(*versions)).write.mode("errorifexists").parquet(path)
+    return store.spark.read.parquet(path).select("table_name", "row_count")

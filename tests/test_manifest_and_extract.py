@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked by brute force and exact round trips."""
+"""Jobs whose result no SQL states, checked by brute force and exact round trips."""
 
 import glob
 import os
