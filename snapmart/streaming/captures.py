@@ -101,8 +101,19 @@ class CaptureStream:
 
     def _apply_orders(self, captures: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
+        delta, version = self.plan_batch(captures, self.store.read(ORDERS))
+        delta_path = new_work_dir(spark, f"capture-delta-{batch_id}")
+        delta.write.mode("errorifexists").parquet(delta_path)
+        self.store.replace(ORDERS, version, batch_id=batch_id, delta_path=delta_path)
+
+    def plan_batch(self, captures: DataFrame, cur: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The per-country count delta and the next orders version for one batch.
+
+        The stored orders are only scanned, never shuffled, when the batch is
+        small enough for a broadcast (adaptive execution decides on its
+        measured size).
+        """
         latest = latest_per_key(captures.select(*ORDER_COLUMNS, TIME), KEY, TIME)
-        cur = self.store.read(ORDERS)
         values = [c for c in ORDER_COLUMNS if c != KEY]
         new = latest.select(KEY, F.struct(*values, TIME).alias("_new"))
         old = cur.select(KEY, F.struct(*values, SEEN).alias("_old"))
@@ -112,9 +123,12 @@ class CaptureStream:
             | (F.col(f"_new.{TIME}") > F.col(f"_old.{SEEN}"))
         )
 
+        # The stored rows this batch touches: a semi join against its keys.
+        touched = old.join(new.select(KEY), KEY, "left_semi")
+
         # Change of the cancelled count, from the batch's orders only: the old
         # row leaves its customer's country, the new row joins its customer's.
-        pairs = new.join(old, KEY, "left").where(take_new)
+        pairs = new.join(touched, KEY, "left").where(take_new)
         was = F.col("_old").isNotNull() & (F.col("_old.status") == F.lit(CANCELLED))
         now = F.col("_new.status") == F.lit(CANCELLED)
         signed = pairs.select(
@@ -128,16 +142,17 @@ class CaptureStream:
             .groupBy("country")
             .agg(F.sum("_d").cast("bigint").alias("_delta"))
         )
-        delta_path = new_work_dir(spark, f"capture-delta-{batch_id}")
-        delta.write.mode("errorifexists").parquet(delta_path)
-
-        # The new version: every order once, the capture where it is newer.
-        joined = old.join(new, KEY, "full_outer")
+        # The new version: every stored order, replaced where the batch's capture
+        # is newer, plus the batch's orders not stored before.
+        kept = old.join(new, KEY, "left")
         cols = [F.col(KEY)]
         for c in values:
             cols.append(F.when(take_new, F.col(f"_new.{c}")).otherwise(F.col(f"_old.{c}")).alias(c))
         cols.append(F.when(take_new, F.col(f"_new.{TIME}")).otherwise(F.col(f"_old.{SEEN}")).alias(SEEN))
-        self.store.replace(ORDERS, joined.select(*cols), batch_id=batch_id, delta_path=delta_path)
+        inserted = latest.join(touched.select(KEY), KEY, "left_anti").select(
+            *ORDER_COLUMNS, F.col(TIME).alias(SEEN)
+        )
+        return delta, kept.select(*cols).unionByName(inserted)
 
     # -- running ------------------------------------------------------------------------
     def run(self, captures_path: str, *, files_per_batch: int | None = None, glob: str | None = None) -> None:

@@ -82,3 +82,31 @@ def test_change_detection_shuffles_each_side_once(spark, sf_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_capture_batches_scan_the_orders_without_shuffling_them(spark, sf_dir, scratch):
+    from snapmart.sources.snapshots import SnapshotStore
+    from snapmart.streaming.captures import ORDERS, CaptureStream
+
+    t = SourceTables(spark, sf_dir)
+    cs = CaptureStream(SnapshotStore(spark, scratch), t.shop_customers)
+    cs.initialise(t.shop_orders)
+    delta, version = cs.plan_batch(t.order_updates, cs.store.read(ORDERS))
+    for df in (delta, version):
+        df.collect()
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert any("BroadcastHashJoin" in line for line in lines)
+        for i, line in enumerate(lines):
+            if "Exchange hashpartitioning" not in line:
+                continue
+            depth = len(line) - len(line.lstrip(" :-+"))
+            subtree = []
+            for below in lines[i + 1:]:
+                if len(below) - len(below.lstrip(" :-+")) <= depth:
+                    break
+                subtree.append(below)
+            # A shuffle may carry stored orders only after the semi join has
+            # reduced them to the orders the batch touches.
+            scans = [j for j, b in enumerate(subtree) if ORDERS in b and "FileScan" in b]
+            for j in scans:
+                assert any("LeftSemi" in b for b in subtree[:j]), "\n".join(lines)
