@@ -33,11 +33,11 @@ CHANGE_TYPES = (INSERT, UPDATE, DELETE)
 MODES = ("sync", "upsert")
 
 
-class KeyError_(ValueError):
+class ChangeError(ValueError):
     """Invalid key specification or incompatible tables."""
 
 
-def _as_list(keys: str | Sequence[str]) -> list[str]:
+def key_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
@@ -50,15 +50,15 @@ def aligned(source: DataFrame, target: DataFrame) -> DataFrame:
     s_types = {f.name: f.dataType for f in source.schema.fields}
     t_types = {f.name: f.dataType for f in target.schema.fields}
     if set(s_types) != set(t_types):
-        raise KeyError_(
+        raise ChangeError(
             f"column sets differ: only in source {sorted(set(s_types) - set(t_types))}, "
             f"only in target {sorted(set(t_types) - set(s_types))}"
         )
     bad = [c for c in t_types if s_types[c] != t_types[c]]
     if bad:
-        raise KeyError_(f"column types differ for {bad}")
+        raise ChangeError(f"column types differ for {bad}")
     if any(isinstance(t, MapType) for t in t_types.values()):
-        raise KeyError_("map columns cannot be compared; convert them with map_entries first")
+        raise ChangeError("map columns cannot be compared; convert them with map_entries first")
     return source.select(*target.columns)
 
 
@@ -95,13 +95,13 @@ def rows_without_equal(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def keys_present(target: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Target rows whose key occurs in ``other``, with the target's own values."""
-    keys = _as_list(keys)
+    keys = key_list(keys)
     return target.join(other.select(*keys), keys, "left_semi")
 
 
 def keys_absent(target: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Target rows whose key occurs nowhere in ``other``."""
-    keys = _as_list(keys)
+    keys = key_list(keys)
     return target.join(other.select(*keys), keys, "left_anti")
 
 
@@ -111,9 +111,9 @@ def resolve_source(source: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     A key is valid when it has no NULL part and all its rows are identical;
     exact repeats alone keep it valid. ``_row`` is the key's row when valid.
     """
-    keys = _as_list(keys)
+    keys = key_list(keys)
     if not keys:
-        raise KeyError_("at least one key column is required")
+        raise ChangeError("at least one key column is required")
     row = _value_struct(source, keys)
     agg = source.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -138,7 +138,7 @@ def key_report(source: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     ``row_count`` (rows with the key) and ``distinct_rows`` (different rows
     among them). Both aggregates combine partially before their shuffle.
     """
-    keys = _as_list(keys)
+    keys = key_list(keys)
     per_row = source.groupBy(*source.columns).agg(F.count(F.lit(1)).alias("_c"))
     per_key = per_row.groupBy(*keys).agg(
         F.sum("_c").cast("bigint").alias("row_count"),
@@ -168,11 +168,11 @@ def compare(
     ``rejected`` (invalid source key the target does not hold; no row).
     """
     if mode not in MODES:
-        raise KeyError_(f"mode must be one of {MODES}")
-    keys = _as_list(keys)
+        raise ChangeError(f"mode must be one of {MODES}")
+    keys = key_list(keys)
     missing = [k for k in keys if k not in target.columns]
     if missing:
-        raise KeyError_(f"key columns {missing} are not in the table")
+        raise ChangeError(f"key columns {missing} are not in the table")
     src = resolve_source(aligned(source, target), keys)
     tgt = target.select(*keys, _value_struct(target, keys).alias("_old"), F.lit(True).alias("_in_t"))
     joined = src.join(tgt, keys, "full_outer")
@@ -252,7 +252,7 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str) -> D
     so arrival order, repeats and hot keys do not matter. Ties on
     ``order_by`` are settled by the remaining columns, deterministically.
     """
-    keys = _as_list(keys)
+    keys = key_list(keys)
     rest = [c for c in df.columns if c not in keys and c != order_by]
     best = F.max(F.struct(order_by, *rest)).alias("_best")
     return df.groupBy(*keys).agg(best).select(

@@ -13,7 +13,7 @@ from snapmart.operators.changes import (
     DROPPED,
     QUARANTINED,
     REJECTED,
-    _as_list,
+    key_list,
     compare,
 )
 from snapmart.session import Staged
@@ -26,6 +26,8 @@ class EmptySource(ValueError):
 
 @dataclass
 class MergeResult:
+    """Outcome of a stored merge: the current version and what changed."""
+
     table: str
     version: int
     written: bool
@@ -53,7 +55,7 @@ def merge_snapshot(
     source keys are written to ``quarantine_path`` when given (keys and row
     counts) and keep the target's row.
     """
-    keys = _as_list(keys)
+    keys = key_list(keys)
     target = store.read(table)
     if mode == "sync" and not allow_empty and source.isEmpty():
         raise EmptySource(f"{table}: the extract is empty; pass allow_empty=True to delete all rows")

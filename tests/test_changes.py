@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from snapmart.operators.changes import (
-    KeyError_,
+    ChangeError,
     apply_changes,
     change_counts,
     change_feed,
@@ -86,9 +86,9 @@ def test_invalid_keys_are_quarantined(spark):
 
 def test_mismatched_columns_fail(spark, pair):
     s, t = pair
-    with pytest.raises(KeyError_):
+    with pytest.raises(ChangeError):
         apply_changes(s.drop("b"), t, "k")
-    with pytest.raises(KeyError_):
+    with pytest.raises(ChangeError):
         apply_changes(s.withColumn("a", s.a.cast("binary")), t, "k")
 
 
