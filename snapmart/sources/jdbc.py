@@ -72,6 +72,7 @@ def read_jdbc(
         .options(**conn.options())
         .option("dbtable", table)
         .option("fetchsize", str(fetch_size))
+        .option("preferTimestampNTZ", "true")
     )
     if session_init:
         reader = reader.option("sessionInitStatement", session_init)

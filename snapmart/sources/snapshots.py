@@ -54,15 +54,22 @@ def write_new(df: DataFrame, path: str, *, expected_rows: int | None = None) ->
     return back
 
 
-def publish(df: DataFrame, path: str, *, format: str = "parquet") -> DataFrame:
+def publish(
+    df: DataFrame, path: str, *, format: str = "parquet", partition_by: list[str] | None = None
+) -> DataFrame:
     """Publish a result table at ``path`` in ``format``, replacing any earlier table.
 
     ``format`` is used as given: a format whose connector is not installed
     (``delta`` without its package, say) fails rather than falling back.
-    Returns the table read back from ``path``.
+    ``partition_by`` lays a large result out in folders per value, so that
+    readers filtering on those columns skip the rest. Returns the table read
+    back from ``path``.
     """
     spark = df.sparkSession
-    df.write.format(format).mode("overwrite").save(path)
+    writer = df.write.format(format).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return spark.read.format(format).load(path)
 
 
