@@ -94,15 +94,20 @@ def rows_without_equal(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def keys_present(target: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Target rows whose key occurs in ``other``, with the target's own values."""
+    """Target rows whose key occurs in ``other``, with the target's own values.
+
+    ``other``'s keys are de-duplicated first (combined before the shuffle),
+    so a key repeated many times costs one row; the join reuses that
+    partitioning.
+    """
     keys = key_list(keys)
-    return target.join(other.select(*keys), keys, "left_semi")
+    return target.join(other.select(*keys).distinct(), keys, "left_semi")
 
 
 def keys_absent(target: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Target rows whose key occurs nowhere in ``other``."""
+    """Target rows whose key occurs nowhere in ``other`` (its keys de-duplicated first)."""
     keys = key_list(keys)
-    return target.join(other.select(*keys), keys, "left_anti")
+    return target.join(other.select(*keys).distinct(), keys, "left_anti")
 
 
 def resolve_source(source: DataFrame, keys: str | Sequence[str]) -> DataFrame:

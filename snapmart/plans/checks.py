@@ -19,11 +19,19 @@ REFERENCES = {
 
 
 def dangling(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``column`` matches no ``parent_column`` value."""
-    keys = parent.select(F.col(parent_column).alias("_ref"))
-    return child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("_ref"), "left_anti"
-    )
+    """Rows of ``child`` whose non-NULL ``column`` matches no ``parent_column`` value.
+
+    The referenced values are first reduced to one row each (combined before
+    the shuffle, so a value on a tenth of all rows costs one row per task),
+    checked against the parent, and the few missing values then pick their
+    rows out of ``child`` with a semi join, which adaptive execution
+    broadcasts when the missing values are few. ``child`` itself is scanned
+    twice and never shuffled whole.
+    """
+    values = child.where(F.col(column).isNotNull()).select(column).distinct()
+    known = parent.select(F.col(parent_column).alias(column))
+    missing = values.join(known, column, "left_anti")
+    return child.join(missing, column, "left_semi")
 
 
 def order_reference_check(
