@@ -110,3 +110,28 @@ def test_capture_batches_scan_the_orders_without_shuffling_them(spark, sf_dir, s
             scans = [j for j, b in enumerate(subtree) if ORDERS in b and "FileScan" in b]
             for j in scans:
                 assert any("LeftSemi" in b for b in subtree[:j]), "\n".join(lines)
+
+
+def test_hot_product_partition_is_split_when_nothing_is_broadcast(spark, data_root):
+    settings = {
+        BROADCAST_CONF: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        # Thresholds scaled down to the test data: one product is on about a tenth of all lines.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = revenue.order_lines_enriched(spark, os.path.join(data_root, "sf0.1"))
+        df._jdf.queryExecution().toRdd().count()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line and "product_code" in line]
+    assert joins and "skew=true" in joins[0]
