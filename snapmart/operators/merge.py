@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.changes import (
     CHANGE_TYPES,
+    DELETE,
     DROPPED,
+    KEPT,
     QUARANTINED,
     REJECTED,
     key_list,
@@ -57,8 +59,6 @@ def merge_snapshot(
     """
     keys = key_list(keys)
     target = store.read(table)
-    if mode == "sync" and not allow_empty and source.isEmpty():
-        raise EmptySource(f"{table}: the extract is empty; pass allow_empty=True to delete all rows")
     flagged = compare(source, target, keys, mode=mode)
     staged = Staged(store.spark, flagged, f"merge-{table}")
     try:
@@ -66,6 +66,10 @@ def merge_snapshot(
             r["_change"]: r["n"]
             for r in staged.df.groupBy("_change").agg(F.count(F.lit(1)).alias("n")).collect()
         }
+        # Every source key is labelled insert, update, unchanged, quarantined
+        # or rejected; with none of those the extract was empty.
+        if mode == "sync" and not allow_empty and not (set(counts) - {DELETE, KEPT}):
+            raise EmptySource(f"{table}: the extract is empty; pass allow_empty=True to delete all rows")
         changes = {t: int(counts.get(t, 0)) for t in CHANGE_TYPES}
         quarantined = int(counts.get(QUARANTINED, 0)) + int(counts.get(REJECTED, 0))
         if quarantine_path is not None and quarantined:
