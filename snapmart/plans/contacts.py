@@ -14,7 +14,7 @@ from snapmart.functions.masking import (
     mask_inner,
     replace_local_part,
 )
-from snapmart.session import new_work_dir
+from snapmart.session import new_work_dir, small_side
 from snapmart.sources.snapshots import publish
 from snapmart.sources.tables import SourceTables
 
@@ -29,6 +29,29 @@ def office_contacts(staff: DataFrame, office_code: str = REPORT_OFFICE) -> DataF
     )
 
 
+def role_contacts_in_country(
+    staff: DataFrame, offices: DataFrame, country: str, job_title: str
+) -> DataFrame:
+    """Staff with ``job_title`` working in an office located in ``country``, masked.
+
+    Office codes and values compare exactly; staff whose office code matches
+    no office drop out. The office list is a small dimension and is broadcast
+    when its estimated size is within the bound.
+    """
+    located = offices.where(F.col("country") == F.lit(country)).select("office_code")
+    return (
+        staff.where(F.col("job_title") == F.lit(job_title))
+        .join(small_side(located), "office_code", "left_semi")
+        .select("first_name", "last_name", mask_email("email").alias("e-mail"))
+    )
+
+
+def japan_sales_rep_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales representatives working in Japan, with masked e-mail addresses."""
+    t = SourceTables(spark, source_dir)
+    return role_contacts_in_country(t.staff, t.offices, "Japan", "Sales Rep")
+
+
 def email_local_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The text before the first '@' of every staff e-mail address."""
     staff = SourceTables(spark, source_dir).staff
@@ -117,3 +140,13 @@ SELECT first_name, last_name,
        CASE WHEN {_AT} > 1 THEN {_mask_sql(_LP)} || substr(email, {_AT}) END AS "e-mail"
 FROM staff WHERE office_code = '5'
 """
+
+JAPAN_SALES_REP_CONTACTS_SQL = f"""
+SELECT s.first_name, s.last_name,
+       CASE WHEN instr(s.email, '@') > 1
+            THEN {_mask_sql("substr(s.email, 1, instr(s.email, '@') - 1)")} || substr(s.email, instr(s.email, '@'))
+       END AS "e-mail"
+FROM staff s
+WHERE s.job_title = 'Sales Rep'
+  AND s.office_code IN (SELECT office_code FROM offices WHERE country = 'Japan')
+"""

@@ -120,3 +120,23 @@ def test_office_contacts(spark):
     got = [tuple(r) for r in office_contacts(staff).orderBy("first_name").collect()]
     assert got == [("Ana", "One", "m****i@example.com"), ("Bo", "Two", "y***o@example.com")]
     assert office_contacts(staff).columns == ["first_name", "last_name", "e-mail"]
+
+
+def test_role_contacts_in_country(spark):
+    from snapmart.plans.contacts import role_contacts_in_country
+
+    # Staff and offices are made up for the test.
+    staff = spark.createDataFrame(
+        [
+            ("Ana", "One", "ana.one@example.com", "5", "Sales Rep"),
+            ("Bo", "Two", "bo@example.com", " 5", "Sales Rep"),
+            ("Cy", "Three", "cy.three@example.com", "5", "VP Sales"),
+            ("Di", "Four", None, "5", "Sales Rep"),
+            ("Ed", "Five", "ed.five@example.com", "1", "Sales Rep"),
+            ("Fe", "Six", "fe@example.com", None, "Sales Rep"),
+        ],
+        "first_name string, last_name string, email string, office_code string, job_title string",
+    )
+    offices = spark.createDataFrame([("5", "Japan"), ("1", "USA")], "office_code string, country string")
+    got = sorted(tuple(r) for r in role_contacts_in_country(staff, offices, "Japan", "Sales Rep").collect())
+    assert got == sorted([("Ana", "One", "a*****e@example.com"), ("Di", "Four", None)])
