@@ -26,3 +26,17 @@ def test_jdbc_connection_never_shows_the_password():
     assert "not-a-real-secret" not in repr(conn)
     assert "not-a-real-secret" not in str(conn)
     assert conn.options()["password"] == "not-a-real-secret"
+
+
+def test_command_line_lists_and_runs_jobs(spark, scratch, data_root, capsys):
+    from snapmart.__main__ import _jobs, main
+
+    jobs = _jobs()
+    assert "orders.cancelled_by_country" in jobs and "streaming.order_updates_stream_upsert" in jobs
+    assert main(["--list"]) == 0
+    assert "revenue.product_line_units_2005" in capsys.readouterr().out
+    out = os.path.join(scratch, "q1")
+    assert main(["orders.cancelled_by_country", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == jobs["orders.cancelled_by_country"](
+        spark, os.path.join(data_root, "sf0.001")
+    ).count()
