@@ -104,8 +104,11 @@ class SnapshotStore:
         ]
 
     def current_version(self, table: str) -> int | None:
-        done = self.versions(table)
-        return done[-1] if done else None
+        """The highest committed version, found from the newest folder down."""
+        for v in reversed(self._version_numbers(table)):
+            if fs.exists(self.spark, f"{self.version_path(table, v)}/{MARKER}"):
+                return v
+        return None
 
     def commit_info(self, table: str, version: int | None = None) -> dict:
         version = version if version is not None else self.current_version(table)
