@@ -68,13 +68,11 @@ def ranked(df: DataFrame, measure: str, label: str = "country") -> DataFrame:
     )
 
 
-def _per_country(
-    facts: DataFrame, customers: DataFrame, keys: list[str], measures: dict, finals: dict
-) -> DataFrame:
+def _per_country(facts: DataFrame, customers: DataFrame, keys: list[str], measures: dict) -> DataFrame:
     """Aggregate order facts per customer country (and ``keys``).
 
-    ``measures`` are aggregates over the facts, ``finals`` combine them
-    across customers. When the customer dimension is within the broadcast
+    ``measures`` maps output names to counts or sums over the facts, which
+    add up across customers. When the customer dimension is within the broadcast
     bound, it is broadcast onto the facts and each country is aggregated
     once; a broadcast join is indifferent to a customer holding a large
     share of the orders. Beyond the bound the facts are first aggregated
@@ -84,7 +82,7 @@ def _per_country(
     countries = country_of_customer(customers)
     if fits_broadcast(countries):
         joined = facts.join(F.broadcast(countries), "customer_number")
-        return joined.groupBy("country", *keys).agg(*[m.alias(n) for n, m in finals.items()])
+        return joined.groupBy("country", *keys).agg(*[m.alias(n) for n, m in measures.items()])
     per_customer = facts.groupBy("customer_number", *keys).agg(*[m.alias(n) for n, m in measures.items()])
     joined = per_customer.join(countries, "customer_number")
     return joined.groupBy("country", *keys).agg(
@@ -98,14 +96,14 @@ def orders_per_country(
     """Orders per customer country, optionally of one status; orders of unknown customers drop out."""
     sel = with_status(orders, status) if status is not None else orders
     n = F.count(F.lit(1))
-    return _per_country(sel.select("customer_number"), customers, [], {name: n}, {name: n})
+    return _per_country(sel.select("customer_number"), customers, [], {name: n})
 
 
 def orders_per_country_status(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders per (country, status), every status at once."""
     n = F.count(F.lit(1))
     facts = orders.select("customer_number", "status")
-    return _per_country(facts, customers, ["status"], {"order_count": n}, {"order_count": n})
+    return _per_country(facts, customers, ["status"], {"order_count": n})
 
 
 def cancelled_line_measures(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -120,7 +118,7 @@ def cancelled_line_measures(orders: DataFrame, customers: DataFrame, lines: Data
         "line_count": F.count(F.lit(1)),
         "unit_count": F.sum("quantity_ordered").cast("bigint"),
     }
-    return _per_country(kept, customers, [], aggs, aggs)
+    return _per_country(kept, customers, [], aggs)
 
 
 def with_position(df: DataFrame, measure: str, label: str = "country") -> DataFrame:
