@@ -1,5 +1,9 @@
 import datetime as dt
 import os
+import tempfile
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from snapmart.operators.changes import apply_changes, latest_per_key
 from snapmart.plans.orders import orders_per_country
@@ -53,3 +57,49 @@ def test_stream_matches_batch_upsert_across_restarts(spark, scratch):
     counts = sorted(map(tuple, cs.counts().collect()), key=repr)
     assert counts == sorted(map(tuple, orders_per_country(want, customers).collect()), key=repr)
     assert counts == sorted([("USA", 2)], key=repr)
+
+
+capture = st.tuples(
+    st.integers(10, 14),
+    st.sampled_from(["Cancelled", "Shipped", "On Hold"]),
+    st.integers(1, 3),
+    st.integers(1, 6),
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(capture, min_size=1, max_size=10), st.integers(1, 3), st.randoms(use_true_random=False))
+def test_stream_result_ignores_arrival_order_and_batching(spark, rows, files, rnd):
+    # Orders and captures are made up for the test.
+    customers = spark.createDataFrame([(1, "Spain"), (2, "USA"), (3, None)], "customer_number bigint, country string")
+    start = spark.createDataFrame(
+        [_order(10, "Cancelled", 1), _order(11, "Shipped", 2)], SOURCE_TABLES["shop_orders"]
+    )
+    caps = [_order(n, s, c, _ts(d)) for n, s, c, d in rows]
+    # Captures of one order taken at the same time are copies of each other.
+    seen = {}
+    caps = [seen.setdefault((r[0], r[7]), r) for r in caps]
+    rnd.shuffle(caps)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cap_dir = os.path.join(root, "captures")
+    cs = CaptureStream(SnapshotStore(spark, os.path.join(root, "store")), customers)
+    cs.initialise(start)
+    chunk = -(-len(caps) // files)
+    for i in range(files):
+        part = caps[i * chunk:(i + 1) * chunk]
+        if part:
+            spark.createDataFrame(part, SOURCE_TABLES["order_updates"]).coalesce(1).write.parquet(
+                os.path.join(cap_dir, f"part{i}")
+            )
+        if i == 0:
+            cs.run(os.path.join(cap_dir, "*"), files_per_batch=1)
+    cs.run(os.path.join(cap_dir, "*"), files_per_batch=1)
+
+    latest = latest_per_key(
+        spark.createDataFrame(caps, SOURCE_TABLES["order_updates"]), "order_number", "extracted_at"
+    ).select(*ORDER_COLUMNS)
+    want = apply_changes(latest, start, "order_number", mode="upsert")
+    assert sorted(map(tuple, cs.orders().collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, cs.counts().collect()), key=repr) == sorted(
+        map(tuple, orders_per_country(want, customers).collect()), key=repr
+    )
