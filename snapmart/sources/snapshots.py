@@ -103,6 +103,18 @@ class SnapshotStore:
             if fs.exists(self.spark, f"{self.version_path(table, v)}/{MARKER}")
         ]
 
+    def versions_after(self, table: str, version: int) -> list[int]:
+        """Committed versions of ``table`` newer than ``version``, oldest first.
+
+        Only the newer folders are checked for a marker, so the cost follows
+        the number of new versions, not the table's whole history.
+        """
+        return [
+            v
+            for v in self._version_numbers(table)
+            if v > version and fs.exists(self.spark, f"{self.version_path(table, v)}/{MARKER}")
+        ]
+
     def current_version(self, table: str) -> int | None:
         """The highest committed version, found from the newest folder down."""
         for v in reversed(self._version_numbers(table)):

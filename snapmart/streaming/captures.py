@@ -1,26 +1,38 @@
-"""Apply order change captures, read as a stream, to a versioned orders table.
+"""Apply order change captures, read as a stream, to a live orders table.
 
 Each capture carries an order's full new state and the time it was taken
 (``extracted_at``). Captures may repeat and may arrive after later ones.
+
+The live orders are kept merge-on-read: a *base* version (``orders_live``,
+with a ``captured_at`` column recording the capture behind every row) and a
+*log* of small entries (``orders_log``), one per micro-batch, holding only
+the captures that batch made current. The current orders are the base
+overlaid with the log entries not yet folded into it, the newest capture
+winning. Every ``compact_every`` batches the log is folded into a new base
+version, so a batch never rewrites the whole table.
+
 Per micro-batch the job
 
 1. reduces the batch to the latest capture per order (a grouped ``max``
    over a struct led by ``extracted_at``),
-2. full-outer-joins it to the current orders version, whose extra column
-   ``captured_at`` remembers the capture time behind every row, and keeps a
-   capture only if it is newer than that time, so an older capture never
-   replaces a newer one and a repeat changes nothing,
-3. derives, from the batch's orders and the rows they replace, the change
-   of the cancelled-order count per customer country (old row -1, new row
-   +1), so the counts never need a pass over all orders, and
-4. commits a new orders version, then a new counts version, each tagged
-   with the batch id.
+2. picks out the current rows of the orders the batch touches (a semi
+   join against the batch's keys: the stored orders are scanned, and
+   shuffled only after that reduction) and keeps a capture only if it is
+   newer than the current row, so an older capture never replaces a newer
+   one and a repeat changes nothing,
+3. derives from those pairs the change of the cancelled-order count per
+   customer country (old row -1, new row +1), so the counts never need a
+   pass over all orders, and
+4. commits the batch's log entry (with its count delta), then a new counts
+   version, each tagged with the batch id.
 
 Spark's checkpoint tracks which files each batch read. If a batch runs
-again after a restart, every step whose table already carries its batch id
-is skipped, so no capture is lost or applied twice. The per-country delta
-is stored with the orders version, so the counts can be brought up to date
-even if the run stopped between the two commits.
+again after a restart, every step already tagged with its batch id is
+skipped, so no capture is lost or applied twice; the delta is stored with
+the log entry, so the counts can be brought up to date even if the run
+stopped between the two commits. Folding the log into a new base version
+is itself a versioned write: a stop part way leaves the previous base and
+the log in place.
 """
 
 from __future__ import annotations
@@ -33,22 +45,24 @@ from pyspark.sql import functions as F
 from snapmart.operators.changes import latest_per_key
 from snapmart.plans.orders import CANCELLED, orders_per_country
 from snapmart.schemas import ORDER_COLUMNS, schema_of
-from snapmart.session import new_work_dir
+from snapmart.session import Staged, new_work_dir
 from snapmart.sources.snapshots import SnapshotStore, publish
 from snapmart.sources.tables import SourceTables
 
-ORDERS, COUNTS = "orders_live", "cancelled_counts"
+ORDERS, LOG, COUNTS = "orders_live", "orders_log", "cancelled_counts"
 KEY, TIME, SEEN = "order_number", "extracted_at", "captured_at"
+VALUES = [c for c in ORDER_COLUMNS if c != KEY]
 
 
 @dataclass
 class CaptureStream:
-    """A store holding the live orders and counts tables, and the stream's checkpoint."""
+    """The live orders (base and log), the counts table and the stream's checkpoint."""
 
     store: SnapshotStore
     customers: DataFrame
     result_path: str | None = None
     result_format: str = "parquet"
+    compact_every: int = 20
 
     @property
     def checkpoint(self) -> str:
@@ -61,29 +75,64 @@ class CaptureStream:
             live = orders.select(*ORDER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(SEEN))
             self.store.create(ORDERS, live)
         if self.store.current_version(COUNTS) is None:
-            start = self.store.read(ORDERS).drop(SEEN)
-            self.store.create(COUNTS, orders_per_country(start, self.customers))
+            self.store.create(COUNTS, orders_per_country(self.orders(), self.customers))
             self._publish()
 
-    def _batch_of(self, table: str) -> int:
-        return int(self.store.commit_info(table).get("batch_id", -1))
+    def _info(self, table: str, version: int | None = None) -> dict:
+        return self.store.commit_info(table, version)
 
     def _publish(self) -> None:
         if self.result_path:
             publish(self.store.read(COUNTS), self.result_path, format=self.result_format)
 
+    # -- the current orders -------------------------------------------------------------
+    def pending_log(self) -> list[int]:
+        """Log entries not yet folded into the base version."""
+        return self.store.versions_after(LOG, int(self._info(ORDERS).get("log_through", 0)))
+
+    def view(self) -> DataFrame:
+        """Current orders with ``captured_at``: the base overlaid with pending log entries.
+
+        Only the orders named in the log are resolved (newest capture wins);
+        the rest of the base passes through an anti join, unshuffled when the
+        log's keys are few enough to broadcast.
+        """
+        base = self.store.read(ORDERS)
+        pending = self.pending_log()
+        if not pending:
+            return base
+        spark = self.store.spark
+        logged = spark.read.parquet(*[self.store.version_path(LOG, v) for v in pending])
+        keys = logged.select(KEY).distinct()
+        untouched = base.join(keys, KEY, "left_anti")
+        resolved = latest_per_key(base.join(keys, KEY, "left_semi").unionByName(logged), KEY, SEEN)
+        return untouched.unionByName(resolved)
+
+    def orders(self) -> DataFrame:
+        return self.view().select(*ORDER_COLUMNS)
+
+    def counts(self) -> DataFrame:
+        return self.store.read(COUNTS)
+
+    def _last_logged_batch(self) -> int:
+        last = self.store.current_version(LOG)
+        logged = int(self._info(LOG, last).get("batch_id", -1)) if last is not None else -1
+        return max(logged, int(self._info(ORDERS).get("batch_through", -1)))
+
     # -- one micro-batch ----------------------------------------------------------------
     def apply_batch(self, captures: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
-        if self._batch_of(ORDERS) < batch_id:
-            self._apply_orders(captures, batch_id)
-        if self._batch_of(COUNTS) < batch_id:
-            info = self.store.commit_info(ORDERS)
-            delta = spark.read.parquet(info["delta_path"])
+        if self._last_logged_batch() < batch_id:
+            self._log_batch(captures, batch_id)
+        if int(self._info(COUNTS).get("batch_id", -1)) < batch_id:
+            entry = self._info(LOG)
+            if int(entry.get("batch_id", -1)) != batch_id:
+                raise RuntimeError(f"log entry for batch {batch_id} is missing")
+            delta = spark.read.parquet(entry["delta_path"])
             counts = self.store.read(COUNTS)
             merged = (
                 counts.select("country", F.col("count").alias("_old"))
-                .join(delta, self._null_safe_country(counts, delta), "full_outer")
+                .join(delta, counts["country"].eqNullSafe(delta["country"]), "full_outer")
                 .select(
                     F.coalesce(counts["country"], delta["country"]).alias("country"),
                     (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0)))
@@ -94,65 +143,69 @@ class CaptureStream:
             )
             self.store.replace(COUNTS, merged, batch_id=batch_id)
             self._publish()
+        if len(self.pending_log()) >= self.compact_every:
+            self.compact()
 
-    @staticmethod
-    def _null_safe_country(a: DataFrame, b: DataFrame):
-        return a["country"].eqNullSafe(b["country"])
-
-    def _apply_orders(self, captures: DataFrame, batch_id: int) -> None:
+    def _log_batch(self, captures: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
-        delta, version = self.plan_batch(captures, self.store.read(ORDERS))
-        delta_path = new_work_dir(spark, f"capture-delta-{batch_id}")
-        delta.write.mode("errorifexists").parquet(delta_path)
-        self.store.replace(ORDERS, version, batch_id=batch_id, delta_path=delta_path)
-
-    def plan_batch(self, captures: DataFrame, cur: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The per-country count delta and the next orders version for one batch.
-
-        The stored orders are only scanned, never shuffled, when the batch is
-        small enough for a broadcast (adaptive execution decides on its
-        measured size).
+        staged = Staged(spark, self.plan_batch(captures, self.view()), f"captures-{batch_id}")
+        try:
+            delta_path = new_work_dir(spark, f"capture-delta-{batch_id}")
+            self.count_delta(staged.df).write.mode("errorifexists").parquet(delta_path)
+            entry = staged.df.select(KEY, *[F.col(f"_new_{c}").alias(c) for c in VALUES], F.col(f"_new_{TIME}").alias(SEEN))
+            self.store.replace(LOG, entry, batch_id=batch_id, delta_path=delta_path)
+        finally:
+            staged.drop()
+
+    def plan_batch(self, captures: DataFrame, current: DataFrame) -> DataFrame:
+        """The batch's captures that become current, each with the row it replaces.
+
+        Columns: ``order_number``, ``_new_<column>`` for the capture (with
+        ``_new_extracted_at``) and ``_old_customer_number``, ``_old_status``
+        of the replaced row (NULL for a new order).
         """
         latest = latest_per_key(captures.select(*ORDER_COLUMNS, TIME), KEY, TIME)
-        values = [c for c in ORDER_COLUMNS if c != KEY]
-        new = latest.select(KEY, F.struct(*values, TIME).alias("_new"))
-        old = cur.select(KEY, F.struct(*values, SEEN).alias("_old"))
-        take_new = F.col("_new").isNotNull() & (
-            F.col("_old").isNull()
-            | F.col(f"_old.{SEEN}").isNull()
-            | (F.col(f"_new.{TIME}") > F.col(f"_old.{SEEN}"))
+        touched = current.join(latest.select(KEY), KEY, "left_semi").select(
+            KEY,
+            F.col("customer_number").alias("_old_customer_number"),
+            F.col("status").alias("_old_status"),
+            F.col(SEEN).alias("_old_seen"),
+            F.lit(True).alias("_old_present"),
         )
-
-        # The stored rows this batch touches: a semi join against its keys.
-        touched = old.join(new.select(KEY), KEY, "left_semi")
-
-        # Change of the cancelled count, from the batch's orders only: the old
-        # row leaves its customer's country, the new row joins its customer's.
-        pairs = new.join(touched, KEY, "left").where(take_new)
-        was = F.col("_old").isNotNull() & (F.col("_old.status") == F.lit(CANCELLED))
-        now = F.col("_new.status") == F.lit(CANCELLED)
-        signed = pairs.select(
-            F.col("_old.customer_number").alias("customer_number"), F.when(was, -1).otherwise(0).alias("_d")
-        ).unionByName(
-            pairs.select(F.col("_new.customer_number").alias("customer_number"), F.when(now, 1).otherwise(0).alias("_d"))
+        pairs = latest.select(KEY, *[F.col(c).alias(f"_new_{c}") for c in VALUES + [TIME]]).join(
+            touched, KEY, "left"
+        )
+        newer = F.col("_old_present").isNull() | F.col("_old_seen").isNull() | (
+            F.col(f"_new_{TIME}") > F.col("_old_seen")
         )
-        per_customer = signed.where(F.col("_d") != 0).groupBy("customer_number").agg(F.sum("_d").alias("_d"))
-        delta = (
+        return pairs.where(newer).drop("_old_seen", "_old_present")
+
+    def count_delta(self, pairs: DataFrame) -> DataFrame:
+        """Change of the cancelled count per country: the old row leaves, the new row joins."""
+        was = F.col("_old_status") == F.lit(CANCELLED)
+        now = F.col("_new_status") == F.lit(CANCELLED)
+        signed = pairs.where(was).select(
+            F.col("_old_customer_number").alias("customer_number"), F.lit(-1).alias("_d")
+        ).unionByName(pairs.where(now).select(F.col("_new_customer_number").alias("customer_number"), F.lit(1).alias("_d")))
+        per_customer = signed.groupBy("customer_number").agg(F.sum("_d").alias("_d"))
+        return (
             per_customer.join(self.customers.select("customer_number", "country"), "customer_number")
             .groupBy("country")
             .agg(F.sum("_d").cast("bigint").alias("_delta"))
         )
-        # The new version: every stored order, replaced where the batch's capture
-        # is newer, plus the batch's orders not stored before.
-        kept = old.join(new, KEY, "left")
-        cols = [F.col(KEY)]
-        for c in values:
-            cols.append(F.when(take_new, F.col(f"_new.{c}")).otherwise(F.col(f"_old.{c}")).alias(c))
-        cols.append(F.when(take_new, F.col(f"_new.{TIME}")).otherwise(F.col(f"_old.{SEEN}")).alias(SEEN))
-        inserted = latest.join(touched.select(KEY), KEY, "left_anti").select(
-            *ORDER_COLUMNS, F.col(TIME).alias(SEEN)
+
+    def compact(self) -> None:
+        """Fold the pending log entries into a new base version."""
+        pending = self.pending_log()
+        if not pending:
+            return
+        last = pending[-1]
+        self.store.replace(
+            ORDERS,
+            self.view(),
+            log_through=last,
+            batch_through=int(self._info(LOG, last).get("batch_id", -1)),
         )
-        return delta, kept.select(*cols).unionByName(inserted)
 
     # -- running ------------------------------------------------------------------------
     def run(self, captures_path: str, *, files_per_batch: int | None = None, glob: str | None = None) -> None:
@@ -174,12 +227,6 @@ class CaptureStream:
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
 
-    def orders(self) -> DataFrame:
-        return self.store.read(ORDERS).select(*ORDER_COLUMNS)
-
-    def counts(self) -> DataFrame:
-        return self.store.read(COUNTS)
-
 
 def capture_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> CaptureStream:
     """Set up a capture stream over ``shop_orders`` with ``shop_customers`` for the counts."""
@@ -194,6 +241,7 @@ def order_updates_stream_upsert(spark: SparkSession, source_dir: str) -> DataFra
     """Orders after streaming in every capture of ``order_updates``."""
     cs = capture_stream(spark, source_dir)
     cs.run(source_dir, glob="order_updates.parquet")
+    cs.compact()
     return cs.orders()
 
 

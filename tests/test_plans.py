@@ -91,8 +91,8 @@ def test_capture_batches_scan_the_orders_without_shuffling_them(spark, sf_dir, s
     t = SourceTables(spark, sf_dir)
     cs = CaptureStream(SnapshotStore(spark, scratch), t.shop_customers)
     cs.initialise(t.shop_orders)
-    delta, version = cs.plan_batch(t.order_updates, cs.store.read(ORDERS))
-    for df in (delta, version):
+    pairs = cs.plan_batch(t.order_updates, cs.view())
+    for df in (pairs, cs.count_delta(pairs)):
         df.collect()
         lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
         assert any("BroadcastHashJoin" in line for line in lines)
