@@ -41,17 +41,25 @@ def shared_folder(spark: SparkSession) -> str:
 
     Work tables (staged merges, stream checkpoints, result tables of the
     bundled jobs) live below it, so they survive the loss of any executor.
+    A local session without the setting gets a fresh scratch folder, since
+    its only executor is the local process; on a cluster the setting is
+    required.
     """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get())
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return str(spark.sparkContext._jsc.sc().getCheckpointDir().get())
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-    )
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        import tempfile
+
+        conf = tempfile.mkdtemp(prefix="snapmart-")
+    sc.setCheckpointDir(conf)
+    return str(sc._jsc.sc().getCheckpointDir().get())
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
