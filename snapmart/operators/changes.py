@@ -1,18 +1,16 @@
 """Change detection between a fresh extract (source) and a snapshot (target).
 
-The central step, :func:`compare`, resolves the source per key with one
-grouped aggregate (count, and the least and greatest row under Spark's
-struct ordering) and full-outer-joins the result to the target on the key.
-Two rows compare equal under that ordering exactly when they are equal
+The central step, :func:`compare`, matches source and target per key with
+one grouped aggregate over the union of both: the source's row count and
+its least and greatest row under Spark's struct ordering, and the target's
+row. Two rows compare equal under that ordering exactly when they are equal
 column by column with NULL equal to NULL, so the aggregate both removes
 exact repeats and detects keys that carry two different rows, without
 hashing. Its partial aggregation runs before the shuffle, so a key repeated
 in a third of all rows still reaches the shuffle as one row per task.
 
-The aggregate's output is already hash-partitioned and sorted on the key,
-which the sort-merge join reuses: the source is shuffled once, the target
-once, and every other output (feed, merged table, counts) is a projection
-of the joined rows.
+Both sides are shuffled once, together, and every output (feed, merged
+table, counts) is a projection of the aggregated rows.
 """
 
 from __future__ import annotations
@@ -163,14 +161,20 @@ def key_report(source: DataFrame, keys: str | Sequence[str]) -> DataFrame:
 def compare(
     source: DataFrame, target: DataFrame, keys: str | Sequence[str], *, mode: str = "sync"
 ) -> DataFrame:
-    """Join the resolved source to the target and label every key.
+    """Match the source to the target by key and label every key.
 
     Output columns: the target's columns holding each key's resulting row
     (the source row for inserts and updates, the target row otherwise) and
     ``_change``, one of ``insert``, ``update``, ``delete`` (sync mode only),
-    ``unchanged``, ``kept`` (upsert mode: key only in the target) and
+    ``unchanged``, ``kept`` (upsert mode: key only in the target),
     ``quarantined`` (invalid source key; the target row stays) and
     ``rejected`` (invalid source key the target does not hold; no row).
+
+    The full outer match is one grouped aggregate over the union of both
+    sides: per key, the source's row count and least and greatest row, and
+    the target's row. Both sides are shuffled once, together, after partial
+    aggregation, and no join stage follows. A key held twice by the target
+    fails the query, since a snapshot holds one row per key.
     """
     if mode not in MODES:
         raise ChangeError(f"mode must be one of {MODES}")
@@ -178,22 +182,36 @@ def compare(
     missing = [k for k in keys if k not in target.columns]
     if missing:
         raise ChangeError(f"key columns {missing} are not in the table")
-    src = resolve_source(aligned(source, target), keys)
-    tgt = target.select(*keys, _value_struct(target, keys).alias("_old"), F.lit(True).alias("_in_t"))
-    joined = src.join(tgt, keys, "full_outer")
+    src = aligned(source, target)
+    side = F.col("_side")
+    both = src.select(*keys, _value_struct(src, keys).alias("_v"), F.lit(1).alias("_side")).unionByName(
+        target.select(*keys, _value_struct(target, keys).alias("_v"), F.lit(2).alias("_side"))
+    )
+    from_s = F.when(side == 1, F.col("_v"))
+    agg = both.groupBy(*keys).agg(
+        F.count(F.when(side == 1, F.lit(1))).alias("_rows"),
+        F.min(from_s).alias("_lo"),
+        F.max(from_s).alias("_row"),
+        F.count(F.when(side == 2, F.lit(1))).alias("_t_rows"),
+        F.max(F.when(side == 2, F.col("_v"))).alias("_old"),
+    )
+    key_ok = F.lit(True)
+    for k in keys:
+        key_ok = key_ok & F.col(k).isNotNull()
 
-    in_s = F.col("_rows").isNotNull()
-    in_t = F.col("_in_t").isNotNull()
-    valid = in_s & F.col("_valid")
+    in_s = F.col("_rows") > 0
+    in_t = F.col("_t_rows") > 0
+    valid = in_s & key_ok & F.col("_lo").eqNullSafe(F.col("_row"))
     change = (
-        F.when(valid & ~in_t, F.lit(INSERT))
+        F.when(F.col("_t_rows") > 1, F.raise_error(F.lit("the target holds a key more than once")))
+        .when(valid & ~in_t, F.lit(INSERT))
         .when(valid & ~F.col("_row").eqNullSafe(F.col("_old")), F.lit(UPDATE))
         .when(valid, F.lit(UNCHANGED))
         .when(in_s & in_t, F.lit(QUARANTINED))
         .when(in_s, F.lit(REJECTED))
         .otherwise(F.lit(DELETE if mode == "sync" else KEPT))
     )
-    labelled = joined.select(*keys, "_row", "_old", change.alias("_change"))
+    labelled = agg.select(*keys, "_row", "_old", change.cast("string").alias("_change"))
     use_new = F.col("_change").isin(INSERT, UPDATE, UNCHANGED)
     values = [c for c in target.columns if c not in keys]
     out = []

@@ -140,3 +140,10 @@ def test_merge_properties(spark, src, tgt):
     assert change_feed(s, synced, "k").count() == 0
     up = apply_changes(s, t, "k", mode="upsert")
     assert {r.k for r in up.collect()} == set(valid) | set(tk)
+
+
+def test_a_target_key_held_twice_fails(spark, pair):
+    s, _ = pair
+    t = spark.createDataFrame([(1, "x", "y"), (1, "x", "z")], SCHEMA)
+    with pytest.raises(Exception, match="more than once"):
+        apply_changes(s, t, "k").collect()

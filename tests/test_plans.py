@@ -71,7 +71,7 @@ def test_masking_reports_run_without_python(spark, sf_dir):
         assert "Python" not in _plan(df)
 
 
-def test_change_detection_shuffles_each_side_once(spark, sf_dir):
+def test_change_detection_is_one_shuffle_of_both_sides(spark, sf_dir):
     t = SourceTables(spark, sf_dir)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -80,8 +80,8 @@ def test_change_detection_shuffles_each_side_once(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_capture_batches_scan_the_orders_without_shuffling_them(spark, sf_dir, scratch):
