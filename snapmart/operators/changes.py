@@ -225,6 +225,60 @@ def compare(
     return labelled.select(*out, "_change")
 
 
+def compare_latest(
+    captures: DataFrame,
+    target: DataFrame,
+    keys: str | Sequence[str],
+    order_by: str,
+    *,
+    mode: str = "upsert",
+) -> DataFrame:
+    """Label every key by its newest capture against the target row, in one aggregate.
+
+    ``captures`` holds the target's columns plus ``order_by``; rows of one key
+    equal in ``order_by`` are copies. Output as :func:`compare`: the target's
+    columns (the newest capture's values where the key has captures) and
+    ``_change``: ``insert``, ``update``, ``unchanged``, and for keys without
+    captures ``kept`` (upsert) or ``delete`` (sync). Captures and target are
+    shuffled once, together; the newest capture per key is found by a
+    partial ``max`` before the shuffle, whatever the arrival order.
+    """
+    if mode not in MODES:
+        raise ChangeError(f"mode must be one of {MODES}")
+    keys = key_list(keys)
+    if order_by not in captures.columns:
+        raise ChangeError(f"{order_by} is not a column of the captures")
+    aligned(captures.drop(order_by), target)
+    values = [c for c in target.columns if c not in keys]
+    cap_struct = F.struct(F.col(order_by), *[F.col(c) for c in values])
+    c_type = captures.select(cap_struct.alias("s")).schema["s"].dataType
+    t_type = target.select(_value_struct(target, keys).alias("s")).schema["s"].dataType
+    both = captures.select(*keys, cap_struct.alias("_c"), F.lit(None).cast(t_type).alias("_t")).unionByName(
+        target.select(*keys, F.lit(None).cast(c_type).alias("_c"), _value_struct(target, keys).alias("_t"))
+    )
+    agg = both.groupBy(*keys).agg(
+        F.max("_c").alias("_new"), F.max("_t").alias("_old"), F.count("_t").alias("_t_rows")
+    )
+    new_row = F.struct(*[F.col("_new")[c].alias(c) for c in values]) if values else None
+    has_new = F.col("_new").isNotNull()
+    in_t = F.col("_t_rows") > 0
+    differs = ~new_row.eqNullSafe(F.col("_old")) if values else F.lit(False)
+    change = (
+        F.when(F.col("_t_rows") > 1, F.raise_error(F.lit("the target holds a key more than once")))
+        .when(has_new & ~in_t, F.lit(INSERT))
+        .when(has_new & differs, F.lit(UPDATE))
+        .when(has_new, F.lit(UNCHANGED))
+        .otherwise(F.lit(DELETE if mode == "sync" else KEPT))
+    )
+    out = [
+        F.col(c)
+        if c in keys
+        else F.when(has_new, F.col("_new")[c]).otherwise(F.col("_old")[c]).alias(c)
+        for c in target.columns
+    ]
+    return agg.select(*out, change.cast("string").alias("_change"))
+
+
 def change_feed(source: DataFrame, target: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Differences by key: the table's columns plus ``change_type``.
 

@@ -58,8 +58,28 @@ def merge_snapshot(
     counts) and keep the target's row.
     """
     keys = key_list(keys)
-    target = store.read(table)
-    flagged = compare(source, target, keys, mode=mode)
+    flagged = compare(source, store.read(table), keys, mode=mode)
+    return store_labelled(
+        store, table, flagged, keys, mode=mode, allow_empty=allow_empty, quarantine_path=quarantine_path
+    )
+
+
+def store_labelled(
+    store: SnapshotStore,
+    table: str,
+    flagged: DataFrame,
+    keys: str | Sequence[str],
+    *,
+    mode: str = "sync",
+    allow_empty: bool = False,
+    quarantine_path: str | None = None,
+) -> MergeResult:
+    """Store the rows of a labelled comparison (``_change`` column) as the next version.
+
+    The second half of :func:`merge_snapshot`, for comparisons built another
+    way (for instance :func:`snapmart.operators.changes.compare_latest`).
+    """
+    keys = key_list(keys)
     staged = Staged(store.spark, flagged, f"merge-{table}")
     try:
         counts = {

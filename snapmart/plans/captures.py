@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.operators.changes import INSERT, UPDATE, compare, latest_per_key
-from snapmart.operators.merge import merge_snapshot
-from snapmart.schemas import ORDER_COLUMNS
+from snapmart.operators.changes import INSERT, UPDATE, compare_latest, latest_per_key
+from snapmart.operators.merge import store_labelled
 from snapmart.session import new_work_dir
 from snapmart.sources.snapshots import SnapshotStore
 from snapmart.sources.tables import SourceTables
@@ -26,8 +25,7 @@ def order_updates_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_updates_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose latest capture is new ('insert') or differs from the snapshot ('update')."""
     t = SourceTables(spark, source_dir)
-    latest = latest_captures(t.order_updates).select(*ORDER_COLUMNS)
-    flagged = compare(latest, t.shop_orders, "order_number", mode="upsert")
+    flagged = compare_latest(t.order_updates, t.shop_orders, "order_number", "extracted_at")
     return flagged.where(F.col("_change").isin(INSERT, UPDATE)).withColumnRenamed("_change", "change_type")
 
 
@@ -39,8 +37,9 @@ def order_updates_batch_upsert(
     store = SnapshotStore(spark, store_root or new_work_dir(spark, "store-orders"))
     if store.current_version("shop_orders") is None:
         store.create("shop_orders", t.shop_orders)
-    latest = latest_captures(t.order_updates).select(*ORDER_COLUMNS)
-    merge_snapshot(store, "shop_orders", latest, "order_number", mode="upsert")
+    current = store.read("shop_orders")
+    flagged = compare_latest(t.order_updates, current, "order_number", "extracted_at")
+    store_labelled(store, "shop_orders", flagged, "order_number", mode="upsert")
     return store.read("shop_orders")
 
 

@@ -147,3 +147,24 @@ def test_a_target_key_held_twice_fails(spark, pair):
     t = spark.createDataFrame([(1, "x", "y"), (1, "x", "z")], SCHEMA)
     with pytest.raises(Exception, match="more than once"):
         apply_changes(s, t, "k").collect()
+
+
+cap = st.tuples(st.integers(0, 5), st.integers(0, 4), st.sampled_from(["a", "b", None]), st.sampled_from(["x", None]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(cap, max_size=10), st.lists(row, max_size=6))
+def test_compare_latest_equals_latest_then_upsert(spark, caps, tgt):
+    from snapmart.operators.changes import compare_latest
+
+    tgt = list({r[0]: r for r in tgt}.values())
+    # Captures of one key taken at the same time are copies of each other.
+    caps = list({(k, ts): (k, ts, a, b) for k, ts, a, b in caps}.values())
+    c = spark.createDataFrame(caps, "k int, ts int, a string, b string")
+    t = spark.createDataFrame(tgt, SCHEMA)
+    flagged = compare_latest(c, t, "k", "ts")
+    latest = latest_per_key(c, "k", "ts").drop("ts")
+    want = apply_changes(latest, t, "k", mode="upsert")
+    assert _rows(flagged.drop("_change")) == _rows(want)
+    feed = {r.k: r._change for r in flagged.collect() if r._change in ("insert", "update")}
+    assert feed == {r.k: r.change_type for r in change_feed(latest, t, "k").collect() if r.change_type != "delete"}

@@ -135,3 +135,18 @@ def test_hot_product_partition_is_split_when_nothing_is_broadcast(spark, data_ro
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line and "product_code" in line]
     assert joins and "skew=true" in joins[0]
+
+
+def test_capture_upsert_is_one_shuffle(spark, sf_dir):
+    from snapmart.operators.changes import compare_latest
+
+    t = SourceTables(spark, sf_dir)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(compare_latest(t.order_updates, t.shop_orders, "order_number", "extracted_at"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
