@@ -40,3 +40,46 @@ def test_command_line_lists_and_runs_jobs(spark, scratch, data_root, capsys):
     assert spark.read.parquet(out).count() == jobs["orders.cancelled_by_country"](
         spark, os.path.join(data_root, "sf0.001")
     ).count()
+
+
+def test_read_jdbc_sets_partitioned_read_options(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from snapmart.sources.jdbc import read_jdbc
+
+    seen = {}
+
+    def option(self, key, value):
+        seen[key] = value
+        return self
+
+    def options(self, **opts):
+        seen.update(opts)
+        return self
+
+    monkeypatch.setattr(DataFrameReader, "option", option)
+    monkeypatch.setattr(DataFrameReader, "options", options)
+    monkeypatch.setattr(DataFrameReader, "load", lambda self, *a, **k: "loaded")
+    # Connection details made up for the test; nothing is contacted.
+    conn = JdbcConnection("jdbc:postgresql://db.example/shop", user="reader", password="pw", driver="org.postgresql.Driver")
+    out = read_jdbc(
+        spark,
+        conn,
+        "shop_orders",
+        partition_column="order_number",
+        num_partitions=8,
+        lower_bound=10100,
+        upper_bound=20000,
+        session_init="SET TRANSACTION ISOLATION LEVEL REPEATABLE READ",
+    )
+    assert out == "loaded"
+    assert seen["dbtable"] == "shop_orders"
+    assert (seen["partitionColumn"], seen["lowerBound"], seen["upperBound"], seen["numPartitions"]) == (
+        "order_number",
+        "10100",
+        "20000",
+        "8",
+    )
+    assert seen["user"] == "reader" and seen["password"] == "pw" and seen["driver"] == "org.postgresql.Driver"
+    assert seen["sessionInitStatement"].startswith("SET TRANSACTION")
+    assert seen["preferTimestampNTZ"] == "true" and seen["fetchsize"] == "10000"
