@@ -16,7 +16,10 @@ from snapmart.session import fits_broadcast, new_work_dir
 from snapmart.sources.snapshots import publish
 from snapmart.sources.tables import SourceTables
 
+# Order statuses the reports select, compared exactly as stored.
 CANCELLED, SHIPPED = "Cancelled", "Shipped"
+# The order year of the shipped-revenue report.
+REPORT_YEAR = 2005
 
 
 def with_status(orders: DataFrame, status: str) -> DataFrame:
@@ -143,7 +146,7 @@ def cancelled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def shipped_orders_2005(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders with status exactly 'Shipped' placed in 2005."""
     orders = SourceTables(spark, source_dir).shop_orders
-    sel = placed_between(with_status(orders, SHIPPED), *year_bounds(2005))
+    sel = placed_between(with_status(orders, SHIPPED), *year_bounds(REPORT_YEAR))
     return sel.select("order_number", "customer_number", "order_date")
 
 

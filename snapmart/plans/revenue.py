@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.amounts import line_amount
 from snapmart.plans.orders import (
+    REPORT_YEAR,
     SHIPPED,
     distinct_lines,
     placed_between,
@@ -85,7 +86,8 @@ def line_totals(
 
 
 def shipped_2005(orders: DataFrame) -> DataFrame:
-    return placed_between(with_status(orders, SHIPPED), *year_bounds(2005))
+    """Orders with status exactly 'Shipped' placed in the report year (2005)."""
+    return placed_between(with_status(orders, SHIPPED), *year_bounds(REPORT_YEAR))
 
 
 def enriched_lines(
