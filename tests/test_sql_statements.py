@@ -92,9 +92,9 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
