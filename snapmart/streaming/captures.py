@@ -152,7 +152,9 @@ class CaptureStream:
         try:
             delta_path = new_work_dir(spark, f"capture-delta-{batch_id}")
             self.count_delta(staged.df).write.mode("errorifexists").parquet(delta_path)
-            entry = staged.df.select(KEY, *[F.col(f"_new_{c}").alias(c) for c in VALUES], F.col(f"_new_{TIME}").alias(SEEN))
+            entry = staged.df.select(
+                KEY, *[F.col(f"_new_{c}").alias(c) for c in VALUES], F.col(f"_new_{TIME}").alias(SEEN)
+            )
             self.store.replace(LOG, entry, batch_id=batch_id, delta_path=delta_path)
         finally:
             staged.drop()
@@ -184,9 +186,13 @@ class CaptureStream:
         """Change of the cancelled count per country: the old row leaves, the new row joins."""
         was = F.col("_old_status") == F.lit(CANCELLED)
         now = F.col("_new_status") == F.lit(CANCELLED)
-        signed = pairs.where(was).select(
+        leaving = pairs.where(was).select(
             F.col("_old_customer_number").alias("customer_number"), F.lit(-1).alias("_d")
-        ).unionByName(pairs.where(now).select(F.col("_new_customer_number").alias("customer_number"), F.lit(1).alias("_d")))
+        )
+        joining = pairs.where(now).select(
+            F.col("_new_customer_number").alias("customer_number"), F.lit(1).alias("_d")
+        )
+        signed = leaving.unionByName(joining)
         per_customer = signed.groupBy("customer_number").agg(F.sum("_d").alias("_d"))
         return (
             per_customer.join(self.customers.select("customer_number", "country"), "customer_number")
