@@ -168,3 +168,24 @@ def test_compare_latest_equals_latest_then_upsert(spark, caps, tgt):
     assert _rows(flagged.drop("_change")) == _rows(want)
     feed = {r.k: r._change for r in flagged.collect() if r._change in ("insert", "update")}
     assert feed == {r.k: r.change_type for r in change_feed(latest, t, "k").collect() if r.change_type != "delete"}
+
+
+keyed = st.tuples(st.sampled_from([1, 2, 3, None]), st.sampled_from(["a", "b", None]), st.sampled_from(["x", None]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(keyed, max_size=12))
+def test_key_report_matches_brute_force(spark, rows):
+    from collections import Counter, defaultdict
+
+    df = spark.createDataFrame(rows, SCHEMA)
+    per_key = defaultdict(Counter)
+    for r in rows:
+        per_key[r[0]][r] += 1
+    want = {
+        (k, "null_key" if k is None else "conflicting_rows"): (sum(c.values()), len(c))
+        for k, c in per_key.items()
+        if k is None or len(c) > 1
+    }
+    got = {(r.k, r.reason): (r.row_count, r.distinct_rows) for r in key_report(df, "k").collect()}
+    assert got == want
