@@ -189,3 +189,20 @@ def test_key_report_matches_brute_force(spark, rows):
     }
     got = {(r.k, r.reason): (r.row_count, r.distinct_rows) for r in key_report(df, "k").collect()}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(keyed, max_size=8), st.lists(keyed, max_size=8))
+def test_keyless_comparisons_match_brute_force(spark, src, tgt):
+    s = spark.createDataFrame(src, SCHEMA)
+    t = spark.createDataFrame(tgt, SCHEMA)
+    # NULL-safe: a row is unchanged when an identical row exists.
+    assert set(map(tuple, changed_rows(s, t).collect())) == set(src) - set(tgt)
+    assert changed_rows(s, t).count() == len(set(src) - set(tgt))
+
+    # Plain equality: a NULL anywhere never equals anything.
+    def equal(a, b):
+        return all(x is not None and y is not None and x == y for x, y in zip(a, b))
+
+    want = sorted((r for r in tgt if not any(equal(r, x) for x in src)), key=repr)
+    assert _rows(rows_without_equal(t, s)) == want
