@@ -78,3 +78,29 @@ def test_mask_keeps_length_and_domain(spark, local, domain):
     assert len(masked) == len(email)
     assert masked[len(local):] == email[len(local):]
     assert set(masked[1:len(local) - 1]) <= {"*"}
+
+
+def _expected(email):
+    """The masking rules, stated in plain Python."""
+    if email is None or "@" not in email or email.startswith("@"):
+        return None, None, None
+    local = email.split("@", 1)[0]
+    n = len(local)
+    masked = (local[0] + "*" * (n - 2) + local[-1] if n >= 3 else "*" * n) + email[n:]
+    return local, masked, email.replace(local, "*")
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.none(),
+            st.text(alphabet=st.sampled_from(list("ab@ .é-")), max_size=10),
+        ),
+        max_size=12,
+    )
+)
+def test_masking_matches_the_plain_rules(spark, emails):
+    df = spark.createDataFrame([(i, e) for i, e in enumerate(emails)], "i int, e string")
+    got = df.orderBy("i").select(local_part("e"), mask_email("e"), replace_local_part("e")).collect()
+    assert [tuple(r) for r in got] == [_expected(e) for e in emails]
