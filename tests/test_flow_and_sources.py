@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from snapmart.plans.end_to_end import end_to_end_refresh_and_report
 from snapmart.sources.jdbc import JdbcConnection
 from snapmart.sources.snapshots import SnapshotStore
@@ -83,3 +85,25 @@ def test_read_jdbc_sets_partitioned_read_options(spark, monkeypatch):
     assert seen["user"] == "reader" and seen["password"] == "pw" and seen["driver"] == "org.postgresql.Driver"
     assert seen["sessionInitStatement"].startswith("SET TRANSACTION")
     assert seen["preferTimestampNTZ"] == "true" and seen["fetchsize"] == "10000"
+
+
+def test_flow_stops_at_the_first_failed_stage(spark, scratch, data_root):
+    from snapmart.operators.merge import EmptySource
+    from snapmart.plans.end_to_end import run_flow
+    from snapmart.schemas import SOURCE_TABLES, schema_of
+    from snapmart.sources.tables import read_source
+
+    src = os.path.join(scratch, "source")
+    for name in SOURCE_TABLES:
+        df = read_source(spark, os.path.join(data_root, "sf0.001"), name)
+        if name == "product_lines_extract":
+            df = spark.createDataFrame([], schema_of(name))  # an extract that delivered nothing
+        df.write.parquet(os.path.join(src, f"{name}.parquet"))
+    root = os.path.join(scratch, "flow")
+    with pytest.raises(EmptySource):
+        run_flow(spark, src, root)
+    store = SnapshotStore(spark, os.path.join(root, "snapshots"))
+    assert set(store.tables()) == set(SOURCE_TABLES)
+    assert store.versions("product_lines") == [1]
+    assert store.read("product_lines").count() == read_source(spark, src, "product_lines").count()
+    assert not os.path.exists(os.path.join(root, "results"))
