@@ -129,6 +129,11 @@ class CaptureStream:
             if int(entry.get("batch_id", -1)) != batch_id:
                 raise RuntimeError(f"log entry for batch {batch_id} is missing")
             delta = spark.read.parquet(entry["delta_path"])
+            if delta.isEmpty():
+                # No count changed; the log entry already records the batch.
+                if len(self.pending_log()) >= self.compact_every:
+                    self.compact()
+                return
             counts = self.store.read(COUNTS)
             merged = (
                 counts.select("country", F.col("count").alias("_old"))
