@@ -123,3 +123,18 @@ def test_publish_partitioned(spark, scratch):
         ["status=Cancelled", "status=Shipped", "status=__HIVE_DEFAULT_PARTITION__"]
     )
     assert sorted((r.k, r.status) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
+
+
+def test_version_scanning_skips_uncommitted_folders(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    df = spark.createDataFrame([(1, "a")], SCHEMA)
+    store.create("t", df)
+    store.replace("t", df)
+    df.write.parquet(store.version_path("t", 3))  # a stopped write: files, no marker
+    store.replace("t", df)
+    df.write.parquet(store.version_path("t", 5))
+    assert store.versions("t") == [1, 2, 4]
+    assert store.current_version("t") == 4
+    assert store.versions_after("t", 1) == [2, 4]
+    assert store.versions_after("t", 4) == []
+    assert store.replace("t", df) == 6
