@@ -150,6 +150,7 @@ def one_of_each(docs: DataFrame, words: int, max_distance: int) -> DataFrame:
     own_id = F.coalesce(docs["doc_id"], F.xxhash64(docs["text"]))
     groups = near_duplicates(docs.select(own_id.alias("doc_id"), "text"), words, max_distance)
     kept = Staged(docs.sparkSession, groups.where("doc_id = component_id").groupBy("doc_id").count(), "kept").df
-    once, more = (kept.where(c).select(F.col("doc_id").alias("kept_id")) for c in ("count = 1", "count > 1"))
+    # Too many ids to broadcast in a large corpus; the hint makes a small one run by the same plan.
+    once, more = (kept.where(c).select(F.col("doc_id").alias("kept_id")).hint("merge") for c in ("count = 1", "count > 1"))
     repeated = docs.join(more, own_id == more["kept_id"], "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(once, own_id == once["kept_id"], "left_semi").union(repeated)
