@@ -86,6 +86,17 @@ def _linked(found: DataFrame) -> DataFrame:
     return keys.unionByName(near(near(of("endpoint"), of("access")), secrets))
 
 
+def _base(text: Column) -> Column:
+    """The spans of the kinds that stand for themselves."""
+    spans = (_spans(text, ASSIGNED, "assign", ASSIGNED_LEAST, 2), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
+    return F.concat(*spans)
+
+
+def _may_link(text: Column) -> Column:
+    """Whether a text has an access key id, without which no weak part counts, and a weak part."""
+    return text.rlike(ACCESS) & (text.rlike(KEY) | text.rlike(ENDPOINT))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find secrets in every text.
 
@@ -101,12 +112,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    access = _spans(F.col("text"), ACCESS, "access")
-    base = F.concat(_spans(F.col("text"), ASSIGNED, "assign", ASSIGNED_LEAST, 2), access, _spans(F.col("text"), HEX, "hex"))
     weak = F.when(
-        F.col("text").contains("AKIA"), F.concat(_spans(F.col("text"), KEY, "key"), _spans(F.col("text"), ENDPOINT, "endpoint"))
+        _may_link(F.col("text")), F.concat(_spans(F.col("text"), KEY, "key"), _spans(F.col("text"), ENDPOINT, "endpoint"))
     ).otherwise(F.array().cast(f"array<{SPAN}>"))
-    found = Staged(docs.sparkSession, rows.select("doc_id", "text_hash", base.alias("base"), weak.alias("weak")), "secrets").df
+    found = Staged(docs.sparkSession, rows.select("doc_id", "text_hash", _base(F.col("text")).alias("base"), weak.alias("weak")), "secrets").df
     more = _linked(found).groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_set("part").alias("more"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     spans = F.concat("base", F.coalesce("more", F.array().cast(f"array<{SPAN}>")))
@@ -139,11 +148,23 @@ def redacted(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with every span that :func:`find_secrets` finds in ``text`` redacted; ``n_chars`` follows."""
-    found = find_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id", "text_hash").agg(F.first("spans").alias("spans"))
-    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.col("spans").alias("found_spans"))
+    """The rows of ``docs`` with every span that :func:`find_secrets` finds in ``text`` redacted; ``n_chars`` follows.
+
+    Most texts have no parts to link, and are redacted where they are read;
+    only the others are joined with their linked spans.
+    """
+    may_link = F.coalesce(_may_link(docs["text"]), F.lit(False))
+
+    def redact(rows: DataFrame, spans: Column) -> DataFrame:
+        some = F.size(spans) > 0
+        text = F.when(some, redacted(docs["text"], spans)).otherwise(docs["text"])
+        new = {"text": text.alias("text")}
+        if "n_chars" in docs.columns:
+            new["n_chars"] = F.when(some, F.length(text).cast("long")).otherwise(docs["n_chars"]).alias("n_chars")
+        return rows.select(*[new.get(c, docs[c]) for c in docs.columns])
+
+    linked = docs.where(may_link)
+    found = find_secrets(linked).groupBy("doc_id", "text_hash").agg(F.first("spans").alias("found_spans"))
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "found_spans")
     same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
-    text = F.when(found["found_spans"].isNotNull(), redacted(docs["text"], found["found_spans"])).otherwise(docs["text"])
-    chars = F.when(found["found_spans"].isNotNull(), F.length(text).cast("long"))
-    new = {"text": text, "n_chars": F.coalesce(chars, docs["n_chars"]) if "n_chars" in docs.columns else None}
-    return docs.join(found, same, "left").select(*[(new[c] if c in new else docs[c]).alias(c) for c in docs.columns])
+    return redact(docs.where(~may_link), _base(docs["text"])).union(redact(linked.join(found, same), found["found_spans"]))
