@@ -14,7 +14,7 @@ from snapmart.functions.masking import (
     mask_inner,
     replace_local_part,
 )
-from snapmart.session import new_work_dir, small_side
+from snapmart.session import new_work_dir
 from snapmart.sources.snapshots import publish
 from snapmart.sources.tables import SourceTables
 
@@ -35,13 +35,12 @@ def role_contacts_in_country(
     """Staff with ``job_title`` working in an office located in ``country``, masked.
 
     Office codes and values compare exactly; staff whose office code matches
-    no office drop out. The office list is a small dimension and is broadcast
-    when its estimated size is within the bound.
+    no office drop out.
     """
     located = offices.where(F.col("country") == F.lit(country)).select("office_code")
     return (
         staff.where(F.col("job_title") == F.lit(job_title))
-        .join(small_side(located), "office_code", "left_semi")
+        .join(located, "office_code", "left_semi")
         .select("first_name", "last_name", mask_email("email").alias("e-mail"))
     )
 

@@ -8,6 +8,8 @@ and writes nothing, and the reports are republished with the same rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ def run_flow(
         store.read("product_lines_extract"),
         "product_line",
         mode="sync",
+        quarantine_path=f"{root}/quarantine/product_lines-{uuid.uuid4().hex[:12]}",
     )
 
     orders, customers = store.read("shop_orders"), store.read("shop_customers")

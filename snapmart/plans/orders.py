@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapmart.session import fits_broadcast, new_work_dir
+from snapmart.session import new_work_dir
 from snapmart.sources.snapshots import publish
 from snapmart.sources.tables import SourceTables
 
@@ -61,36 +61,22 @@ def country_of_customer(customers: DataFrame) -> DataFrame:
 def ranked(df: DataFrame, measure: str, label: str = "country") -> DataFrame:
     """Sort by ``measure`` descending (NULL last), then ``label`` ascending with NULL last.
 
-    Only for rankings of aggregated groups, one row per distinct label (a
-    country, a product line): their size depends on the number of labels,
-    not on the data, so they are sorted in one partition. That skips the
-    sampling job a range-partitioned global sort would run.
+    With ``limit(k)`` after it, each task keeps only its first k rows.
     """
-    return df.coalesce(1).sortWithinPartitions(
-        F.col(measure).desc_nulls_last(), F.col(label).asc_nulls_last()
-    )
+    return df.orderBy(F.col(measure).desc_nulls_last(), F.col(label).asc_nulls_last())
 
 
 def _per_country(facts: DataFrame, customers: DataFrame, keys: list[str], measures: dict) -> DataFrame:
     """Aggregate order facts per customer country (and ``keys``).
 
     ``measures`` maps output names to counts or sums over the facts, which
-    add up across customers. When the customer dimension is within the broadcast
-    bound, it is broadcast onto the facts and each country is aggregated
-    once; a broadcast join is indifferent to a customer holding a large
-    share of the orders. Beyond the bound the facts are first aggregated
-    per customer (combined before the shuffle, so a hot customer costs one
-    row per task) and then joined to customers in a shuffled join.
+    add up across customers. The facts are first aggregated per customer
+    (combined before the shuffle, so a hot customer costs one row per task)
+    and then joined to the customers; how is left to the planner.
     """
-    countries = country_of_customer(customers)
-    if fits_broadcast(countries):
-        joined = facts.join(F.broadcast(countries), "customer_number")
-        return joined.groupBy("country", *keys).agg(*[m.alias(n) for n, m in measures.items()])
     per_customer = facts.groupBy("customer_number", *keys).agg(*[m.alias(n) for n, m in measures.items()])
-    joined = per_customer.join(countries, "customer_number")
-    return joined.groupBy("country", *keys).agg(
-        *[F.sum(n).cast("bigint").alias(n) for n in measures]
-    )
+    joined = per_customer.join(country_of_customer(customers), "customer_number")
+    return joined.groupBy("country", *keys).agg(*[F.sum(n).cast("bigint").alias(n) for n in measures])
 
 
 def orders_per_country(

@@ -26,7 +26,7 @@ from snapmart.plans.orders import (
     with_status,
     year_bounds,
 )
-from snapmart.session import fits_broadcast, new_work_dir, small_side
+from snapmart.session import new_work_dir
 from snapmart.sources.snapshots import publish
 from snapmart.sources.tables import SourceTables
 
@@ -35,7 +35,7 @@ REVENUE_TYPE = "decimal(31,2)"
 
 def listed_products(products: DataFrame, product_lines: DataFrame) -> DataFrame:
     """Catalog products whose product_line is exactly a listed product line."""
-    lines = small_side(product_lines.select("product_line"))
+    lines = product_lines.select("product_line")
     return products.select("product_code", "product_line").join(lines, "product_line", "left_semi")
 
 
@@ -56,33 +56,20 @@ def line_totals(
     l = lines.select("order_number", "product_code", "quantity_ordered", "price_each")
     kept = distinct_lines(l.join(o, "order_number"), cols)
     catalog = products.select("product_code", "product_line")
-    units = F.sum("quantity_ordered")
-    amount = F.sum(line_amount("quantity_ordered", "price_each"))
-    if fits_broadcast(catalog):
-        # A broadcast catalog meets every line where it is; the hot product
-        # costs nothing extra and each product line is aggregated once.
-        per_line = (
-            kept.join(F.broadcast(catalog), "product_code")
-            .groupBy("product_line", *cols)
-            .agg(units.cast("bigint").alias("units"), amount.cast(REVENUE_TYPE).alias("revenue"))
-        )
-    else:
-        # Sum per product first (combined before the shuffle, so a product on
-        # a tenth of all lines is one row per task), then join the catalog.
-        per_product = kept.groupBy("product_code", *cols).agg(
-            units.alias("_units"), amount.alias("_revenue")
-        )
-        per_line = (
-            per_product.join(catalog, "product_code")
-            .groupBy("product_line", *cols)
-            .agg(
-                F.sum("_units").cast("bigint").alias("units"),
-                F.sum("_revenue").cast(REVENUE_TYPE).alias("revenue"),
-            )
-        )
+    # Sum per product first (combined before the shuffle, so a product on a
+    # tenth of all lines is one row per task), then join the catalog.
+    per_product = kept.groupBy("product_code", *cols).agg(
+        F.sum("quantity_ordered").alias("_units"),
+        F.sum(line_amount("quantity_ordered", "price_each")).alias("_revenue"),
+    )
+    per_line = (
+        per_product.join(catalog, "product_code")
+        .groupBy("product_line", *cols)
+        .agg(F.sum("_units").cast("bigint").alias("units"), F.sum("_revenue").cast(REVENUE_TYPE).alias("revenue"))
+    )
     # Grouping by product line commutes with keeping listed lines only, so the
     # listed-line filter runs on the per-line totals, a handful of rows.
-    return per_line.join(small_side(product_lines.select("product_line")), "product_line", "left_semi")
+    return per_line.join(product_lines.select("product_line"), "product_line", "left_semi")
 
 
 def shipped_2005(orders: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from snapmart.schemas import SOURCE_TABLES
 from snapmart.session import new_work_dir
 from snapmart.sources.ingest import ingest, parquet_tables
 from snapmart.sources.snapshots import SnapshotStore, write_new
-from snapmart.sources.tables import SourceTables
+from snapmart.sources.tables import SourceTables, source_path
 
 # The tables an operational extract consists of (the later extracts excluded).
 OPERATIONAL_TABLES = [
@@ -42,6 +42,10 @@ def ingest_source_snapshots(
     return ingest(store, parquet_tables(spark, source_dir))
 
 
+class SourceChanged(RuntimeError):
+    """A source table changed during an extract, so its copies may not agree."""
+
+
 def consistent_source_extract(
     spark: SparkSession, source_dir: str, *, store_root: str | None = None
 ) -> DataFrame:
@@ -49,7 +53,9 @@ def consistent_source_extract(
 
     The tables are stored as first snapshots and the set becomes visible
     only when a set marker records every table's committed version, so a
-    reader of the set never mixes tables from different extracts. Over a
+    reader of the set never mixes tables from different extracts. The source
+    files are noted before the first is read; if any has changed once all are
+    copied, :class:`SourceChanged` is raised and no set is committed. Over a
     database, pass readers whose connections share one transaction snapshot
     (see :func:`snapmart.sources.jdbc.read_jdbc`). Returns table_name,
     version, row_count of the committed set.
@@ -59,7 +65,11 @@ def consistent_source_extract(
     from snapmart.sources import fs
 
     store = SnapshotStore(spark, store_root or new_work_dir(spark, "extract"))
+    before = {t: fs.state(spark, source_path(source_dir, t)) for t in OPERATIONAL_TABLES}
     ingest(store, parquet_tables(spark, source_dir, OPERATIONAL_TABLES))
+    changed = [t for t, files in before.items() if fs.state(spark, source_path(source_dir, t)) != files]
+    if changed:
+        raise SourceChanged(f"changed while the tables were copied: {', '.join(changed)}")
     versions = {t: store.current_version(t) for t in OPERATIONAL_TABLES}
     fs.write_text(spark, f"{store.root}/_EXTRACT_SET", json.dumps(versions, sort_keys=True))
     counts = store.manifest(OPERATIONAL_TABLES).select("table_name", "row_count")

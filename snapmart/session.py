@@ -1,18 +1,10 @@
-"""Session-level helpers: the shared work folder, staging tables, broadcast checks."""
+"""Session-level helpers: runtime settings, the shared work folder, staging tables."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables below this estimated size are broadcast; larger ones are
-# left to the planner (sort-merge join, or an adaptive broadcast decided on
-# runtime statistics). A session can set its own bound in BROADCAST_CONF.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-BROADCAST_CONF = "snapmart.broadcast.maxBytes"
-
 
 # Runtime settings the jobs are designed for: adaptive execution re-plans joins
 # on measured sizes, splits skewed partitions (a hot customer or product) and
@@ -67,32 +59,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/snapmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (an upper bound for file scans)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def broadcast_bound(spark: SparkSession) -> int:
-    """The session's broadcast bound in bytes (``snapmart.broadcast.maxBytes``)."""
-    return int(spark.conf.get(BROADCAST_CONF, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether the optimizer's size estimate of ``df`` is within the broadcast bound."""
-    bound = broadcast_bound(df.sparkSession) if max_bytes is None else max_bytes
-    return estimated_bytes(df) <= bound
-
-
-def small_side(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its estimated size is below ``max_bytes``.
-
-    Beyond the bound the frame is returned unchanged and the planner falls
-    back to a shuffled join, so a table that grows never gets broadcast.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
-
-
 class Staged:
     """A DataFrame written once as Parquet below the shared folder and read back.
 

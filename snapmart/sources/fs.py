@@ -49,6 +49,23 @@ def read_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Move ``path`` to ``to``, which must not exist."""
+    fs, jpath = _resolve(spark, path)
+    if not fs.rename(jpath, spark._jvm.org.apache.hadoop.fs.Path(to)):
+        raise IOError(f"{path} could not be renamed to {to}")
+
+
+def state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of every file at or below ``path``."""
+    fs, jpath = _resolve(spark, path)
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((str(f.getPath()), int(f.getLen()), int(f.getModificationTime())))
+    return sorted(found)
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove ``path`` recursively. Callers only pass folders they created."""
     fs, jpath = _resolve(spark, path)

@@ -47,8 +47,8 @@ def ingest(
     table is written again beside them. Tables are written by up to
     ``parallelism`` concurrent Spark jobs.
 
-    The completed snapshots (table, version, files, rows, bytes) are
-    recorded in a manifest table under ``<root>/_manifests/``. Returns
+    The completed snapshots (table, version, files, rows, bytes) are, even if
+    other tables fail, recorded in a manifest table under ``<root>/_manifests/``. Returns
     table_name, row_count as recorded there.
     """
     if not sources:
@@ -68,11 +68,13 @@ def ingest(
                 errors[name] = exc
     if refused:
         errors.update({n: SnapshotExists(store.table_path(n)) for n in refused})
+    path = f"{store.root}/_manifests/ingest-{uuid.uuid4().hex[:12]}"
+    done = [n for n in sources if n not in errors]
+    if done:
+        versions = [F.when(F.col("table_name") == F.lit(n), F.lit(store.current_version(n))) for n in done]
+        manifest = store.manifest(done).withColumn("version", F.coalesce(*versions))
+        manifest.write.mode("errorifexists").parquet(path)
     if errors:
         first = next(iter(errors.values()))
         raise RuntimeError(f"ingest failed for {sorted(errors)}: {first}") from first
-    manifest = store.manifest(list(sources))
-    versions = [F.when(F.col("table_name") == F.lit(n), F.lit(store.current_version(n))) for n in sources]
-    path = f"{store.root}/_manifests/ingest-{uuid.uuid4().hex[:12]}"
-    manifest.withColumn("version", F.coalesce(*versions)).write.mode("errorifexists").parquet(path)
     return store.spark.read.parquet(path).select("table_name", "row_count")

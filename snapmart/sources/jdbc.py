@@ -9,6 +9,7 @@ steer the balance of the ranges.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -45,7 +46,7 @@ def key_bounds(spark: SparkSession, conn: JdbcConnection, table: str, column: st
         .load()
         .first()
     )
-    return row["lo"], row["hi"]
+    return row[0], row[1]  # databases differ in the case of column names
 
 
 def read_jdbc(
@@ -83,7 +84,7 @@ def read_jdbc(
             upper_bound = hi if upper_bound is None else upper_bound
         if lower_bound is not None and upper_bound is not None:
             if upper_bound <= lower_bound:
-                upper_bound = lower_bound + 1
+                upper_bound = lower_bound + (dt.timedelta(days=1) if isinstance(lower_bound, dt.date) else 1)
             reader = (
                 reader.option("partitionColumn", partition_column)
                 .option("lowerBound", str(lower_bound))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from snapmart.sources import fs
 
 MARKER = "_COMMITTED"
+TRANSACTIONAL = ("delta", "iceberg", "hudi")
 _VERSION = re.compile(r"^v(\d+)$")
 
 
@@ -64,12 +66,31 @@ def publish(
     ``partition_by`` lays a large result out in folders per value, so that
     readers filtering on those columns skip the rest. Returns the table read
     back from ``path``.
+
+    A table of plain files is written beside ``path`` and read back before it
+    takes the place of the earlier one, which stays in a folder named
+    ``<path>.before-<id>``; a failed publish leaves it in place. Formats with
+    transactions replace their table themselves.
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, path.rstrip("/")
     writer = df.write.format(format).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if format in TRANSACTIONAL:
+        writer.save(path)
+        return spark.read.format(format).load(path)
+    mark = uuid.uuid4().hex[:12]
+    writer.save(f"{path}.new-{mark}")
+    spark.read.format(format).load(f"{path}.new-{mark}").count()
+    earlier = fs.exists(spark, path)
+    if earlier:
+        fs.rename(spark, path, f"{path}.before-{mark}")
+    try:
+        fs.rename(spark, f"{path}.new-{mark}", path)
+    except Exception:
+        if earlier:
+            fs.rename(spark, f"{path}.before-{mark}", path)
+        raise
     return spark.read.format(format).load(path)
 
 
@@ -141,11 +162,14 @@ class SnapshotStore:
         return self.spark.read.parquet(self.version_path(table, version))
 
     # -- write ------------------------------------------------------------------
-    def _write_version(self, table: str, df: DataFrame, extra: dict | None) -> int:
+    def _write_version(self, table: str, df: DataFrame, extra: dict | None, expected_rows: int | None) -> int:
+        """Write the next version; it becomes current only if it holds the expected rows."""
         version = (self._version_numbers(table) or [0])[-1] + 1
         path = self.version_path(table, version)
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
+        if expected_rows is not None and rows != expected_rows:
+            raise IOError(f"{table} v{version}: stored {rows} rows, expected {expected_rows}")
         info = {"version": version, "rows": rows}
         info.update(extra or {})
         fs.write_text(self.spark, f"{path}/{MARKER}", json.dumps(info, sort_keys=True))
@@ -156,18 +180,15 @@ class SnapshotStore:
         if self.versions(table):
             raise SnapshotExists(self.table_path(table))
         extra = {"expected_rows": expected_rows} if expected_rows is not None else None
-        version = self._write_version(table, df, extra)
-        if expected_rows is not None and self.commit_info(table, version)["rows"] != expected_rows:
-            raise IOError(f"{table}: stored row count differs from the source")
-        return version
+        return self._write_version(table, df, extra, expected_rows)
 
-    def replace(self, table: str, df: DataFrame, **extra) -> int:
+    def replace(self, table: str, df: DataFrame, *, expected_rows: int | None = None, **extra) -> int:
         """Store ``df`` as the next version of ``table`` and make it current.
 
         ``df`` may read the current version: the new files go to a fresh
         folder and the switch is the marker written after the write.
         """
-        return self._write_version(table, df, extra or None)
+        return self._write_version(table, df, extra or None, expected_rows)
 
     # -- inspection -----------------------------------------------------------
     def manifest(self, tables: list[str] | None = None) -> DataFrame:

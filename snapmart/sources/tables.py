@@ -28,13 +28,13 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, *, verify: bool = False) -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str, *, verify: bool = True) -> DataFrame:
     """Read source table ``name`` from ``source_dir``.
 
-    Declared tables are read with their declared schema, which spares the
-    footer-reading job of schema inference. With ``verify`` the schema is
-    taken from the stored files instead and must equal the declared one
-    (ingest does this, so a changed source table fails before it is copied).
+    The stored schema must equal the declared one, so a renamed or missing
+    column raises :class:`SchemaMismatch` instead of reading as NULL. Without
+    ``verify`` the declared schema is imposed unchecked, which spares reading
+    a file footer.
     Column pruning and filter pushdown reach the Parquet scan either way.
     """
     path = source_path(source_dir, name)

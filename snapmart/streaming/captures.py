@@ -37,6 +37,7 @@ the log in place.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,6 +149,8 @@ class CaptureStream:
             )
             self.store.replace(COUNTS, merged, batch_id=batch_id)
             self._publish()
+        else:  # run again after a stop, which may have come before the counts were published
+            self._publish()
         if len(self.pending_log()) >= self.compact_every:
             self.compact()
 
@@ -155,7 +158,7 @@ class CaptureStream:
         spark = self.store.spark
         staged = Staged(spark, self.plan_batch(captures, self.view()), f"captures-{batch_id}")
         try:
-            delta_path = new_work_dir(spark, f"capture-delta-{batch_id}")
+            delta_path = f"{self.store.root}/_count_deltas/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
             self.count_delta(staged.df).write.mode("errorifexists").parquet(delta_path)
             entry = staged.df.select(
                 KEY, *[F.col(f"_new_{c}").alias(c) for c in VALUES], F.col(f"_new_{TIME}").alias(SEEN)
@@ -219,14 +222,16 @@ class CaptureStream:
         )
 
     # -- running ------------------------------------------------------------------------
-    def run(self, captures_path: str, *, files_per_batch: int | None = None, glob: str | None = None) -> None:
-        """Process every capture file available under ``captures_path``, then stop."""
+    def run(self, captures_path: str, *, files_per_batch: int | None = None) -> None:
+        """Process every capture file that ``captures_path`` names, then stop.
+
+        The path is a folder of files or a pattern. A stream cannot read a
+        single file by its plain path, only by a pattern that matches it.
+        """
         spark = self.store.spark
         reader = spark.readStream.schema(schema_of("order_updates"))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-        if glob:
-            reader = reader.option("pathGlobFilter", glob)
         stream = reader.parquet(captures_path)
         query = (
             stream.writeStream.foreachBatch(self.apply_batch)
@@ -248,10 +253,15 @@ def capture_stream(spark: SparkSession, source_dir: str, root: str | None = None
     return cs
 
 
+def _captures_of(source_dir: str) -> str:
+    """A pattern for the table ``order_updates``, be it one file or a folder of them."""
+    return f"{source_dir.rstrip('/')}/order_updates.parque[t]"
+
+
 def order_updates_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders after streaming in every capture of ``order_updates``."""
     cs = capture_stream(spark, source_dir)
-    cs.run(source_dir, glob="order_updates.parquet")
+    cs.run(_captures_of(source_dir))
     cs.compact()
     return cs.orders()
 
@@ -259,5 +269,5 @@ def order_updates_stream_upsert(spark: SparkSession, source_dir: str) -> DataFra
 def cancelled_by_country_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancelled orders per country, kept current while captures stream in."""
     cs = capture_stream(spark, source_dir)
-    cs.run(source_dir, glob="order_updates.parquet")
+    cs.run(_captures_of(source_dir))
     return cs.counts()

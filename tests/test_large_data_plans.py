@@ -5,7 +5,6 @@ import os
 import pytest
 
 from snapmart.plans import captures, changes, orders, revenue
-from snapmart.session import BROADCAST_CONF
 from tests.support import duck, rows_of, sql_rows
 
 CASES = {
@@ -27,7 +26,6 @@ CASES = {
 @pytest.fixture(scope="module")
 def no_broadcast(spark):
     keys = {
-        BROADCAST_CONF: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     }

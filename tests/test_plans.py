@@ -7,7 +7,6 @@ import pytest
 
 from snapmart.operators.changes import compare
 from snapmart.plans import contacts, orders, revenue
-from snapmart.session import BROADCAST_CONF
 from snapmart.sources.tables import SourceTables
 
 
@@ -42,24 +41,21 @@ def test_line_revenue_reads_only_needed_columns(spark, sf_dir):
     assert not any("product_description" in s or "order_line_number" in s for s in schemas)
 
 
-def test_large_customer_tables_are_joined_after_counting_per_customer(spark, sf_dir):
+def test_reports_leave_joins_to_the_planner(spark, sf_dir):
+    """No broadcast is forced, and facts are summed per key before they meet a dimension."""
     t = SourceTables(spark, sf_dir)
-    spark.conf.set(BROADCAST_CONF, "0")
-    try:
-        df = orders.orders_per_country(t.shop_orders, t.shop_customers)
-    finally:
-        spark.conf.unset(BROADCAST_CONF)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    join_at = plan.index("Join Inner")
-    assert "Aggregate [customer_number" in plan[join_at:]
-    assert "strategy=broadcast" not in plan
+    plan = orders.orders_per_country(t.shop_orders, t.shop_customers)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [customer_number" in plan[plan.index("Join Inner") :]
+    for df in (
+        orders.cancelled_by_country(spark, sf_dir),
+        revenue.revenue_by_line_year_status(spark, sf_dir),
+        revenue.order_lines_enriched(spark, sf_dir),
+    ):
+        assert "strategy=broadcast" not in df._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_small_customer_tables_are_broadcast(spark, sf_dir):
-    t = SourceTables(spark, sf_dir)
-    plan = orders.orders_per_country(t.shop_orders, t.shop_customers)._jdf.queryExecution().optimizedPlan().toString()
-    assert "strategy=broadcast" in plan
-    assert "Aggregate [customer_number" not in plan
+def test_top_rows_are_not_sorted_globally(spark, sf_dir):
+    assert "TakeOrderedAndProject" in _plan(orders.top_country_by_cancellations(spark, sf_dir))
 
 
 def test_masking_reports_run_without_python(spark, sf_dir):
@@ -114,7 +110,6 @@ def test_capture_batches_scan_the_orders_without_shuffling_them(spark, sf_dir, s
 
 def test_hot_product_partition_is_split_when_nothing_is_broadcast(spark, data_root):
     settings = {
-        BROADCAST_CONF: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         # Thresholds scaled down to the test data: one product is on about a tenth of all lines.

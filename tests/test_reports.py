@@ -6,7 +6,6 @@ import pytest
 from snapmart.plans.contacts import office_contacts
 from snapmart.plans.orders import cancelled_line_measures, orders_per_country, ranked
 from snapmart.plans.revenue import line_totals, shipped_2005
-from snapmart.session import BROADCAST_CONF
 
 # Small invented tables that reproduce the published answers and edge cases.
 CUSTOMERS = [(1, "New Zealand"), (2, "New Zealand"), (3, "Spain"), (4, "USA"), (5, None)]
@@ -43,11 +42,14 @@ LINE_NAMES = ["Classic Cars", "Motorcycles", "Planes", "Ships", "Trains", "Truck
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def plan_kind(spark, request):
-    """Run each report with small dimensions broadcast, and with every dimension treated as large."""
+    """Run each report with the planner's own joins, and with none of them broadcast."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     if request.param == "shuffled":
-        spark.conf.set(BROADCAST_CONF, "0")
+        for k in keys:
+            spark.conf.set(k, "-1")
     yield request.param
-    spark.conf.unset(BROADCAST_CONF)
+    for k in keys:
+        spark.conf.unset(k)
 
 
 @pytest.fixture(scope="module")
