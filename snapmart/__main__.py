@@ -24,6 +24,9 @@ PLAN_MODULES = [
     "checks",
     "snapshots",
     "end_to_end",
+    "history",
+    "payments",
+    "related",
 ]
 
 

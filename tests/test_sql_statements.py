@@ -4,11 +4,14 @@ import os
 
 import pytest
 
-from snapmart.plans import captures, changes, checks, contacts, end_to_end, orders, revenue, snapshots
+from snapmart.plans import captures, changes, checks, contacts, end_to_end, history, orders, payments, related, revenue, snapshots
 from snapmart.streaming import captures as streaming
 from tests.support import duck, rows_of, sql_rows
 
 CASES = {
+    "unpaid_orders_report": (payments.unpaid_orders_report, payments.UNPAID_ORDERS_SQL),
+    "order_state_history": (history.order_state_history, history.ORDER_STATE_HISTORY_SQL),
+    "related_products": (related.related_products, related.RELATED_PRODUCTS_SQL),
     "changed_customer_rows": (changes.changed_customer_rows, changes.CHANGED_CUSTOMER_ROWS_SQL),
     "extract_and_snapshot_union": (changes.extract_and_snapshot_union, changes.EXTRACT_AND_SNAPSHOT_UNION_SQL),
     "customer_change_feed": (changes.customer_change_feed, changes.CUSTOMER_CHANGE_FEED_SQL),
