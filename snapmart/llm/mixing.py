@@ -1,21 +1,26 @@
-"""A bit-level model of words that mixes the predictions of several contexts.
+"""A bit-level model of byte sequences that mixes the predictions of several contexts.
 
-A word is coded byte by byte, then a space; a text ends with a byte of its own.
 Each byte is coded by a few binary decisions, frequent bytes by fewer. For every
-decision, several predictors look up how it went before after the same last
-few bytes of the word, in hashed tables. Their log odds are added with weights
-chosen by how much of the context was seen before, and a last table turns the
-sum into a probability by what such sums proved to mean. So the probabilities
-of all words add up to one, and the bits of each byte of a text add up.
+decision, several predictors look up how it went before in the same context, in
+hashed tables. Their log odds are added with weights chosen by how much of the
+context was seen before, and a last table turns the sum into a probability by
+what such sums proved to mean. So the probabilities of all bytes add up to one,
+and the bits of a sequence add up.
+
+The model serves twice, with contexts of either kind: for the letters of a word,
+which end with a space, and for a text's words, each given as the byte of its
+class (see :mod:`snapmart.llm.scoring`).
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 
 import numpy as np
 
-ORDERS = (1, 2, 3, 5, 9)  # bytes of context of each predictor
+PREDICTORS = 5
+ORDERS = (1, 2, 3, 5, 9)  # letters of context of each predictor
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 CONFIDENT = np.array([1, 4, 32, 512])  # outcomes seen before, as steps of confidence
@@ -23,6 +28,8 @@ GATES = (len(CONFIDENT) + 1) ** 2  # by the confidence of the two longest contex
 LEVELS = 512  # of the mixed log odds, from -LIMIT to LIMIT
 LIMIT = 12.0
 END, SPACE = 10, 32
+#: The classes from FREQUENT on are single words, as many as FREQUENT_WORDS.
+FREQUENT, FREQUENT_WORDS = 11, 60
 BATCH = 1 << 12  # decisions between two updates of the weights
 
 
@@ -37,10 +44,53 @@ def symbols(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, np.concatenate(([0], ends))
 
 
+def _with(context: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """Hash of a context and one more byte."""
+    context = (context + byte + np.uint32(1)) * np.uint32(0x2C1B3C6D)
+    return context ^ (context >> np.uint32(15))
+
+
+def _before(data: np.ndarray, begins: np.ndarray, back: int) -> np.ndarray:
+    """The byte so many places back; END where the sequence had not begun."""
+    before = np.full(len(data), END, np.uint32)
+    before[back:] = data[:-back]
+    for step in range(back):
+        before[np.minimum(begins[:-1] + step, len(data) - 1)] = END
+    return before
+
+
+def letter_contexts(data: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """The last few letters, as many as ORDERS says."""
+    context, found = np.zeros(len(data), np.uint32), []
+    for back in range(1, max(ORDERS) + 1):
+        context = _with(context, _before(data, begins, back))
+        if back in ORDERS:
+            found.append(context)
+    return found
+
+
+def class_contexts(data: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """The last one and two frequent words, which tell the language and style, and the last one to three classes."""
+    own = np.repeat(begins[:-1], np.diff(begins))
+    frequent = (data >= FREQUENT) & (data < FREQUENT + FREQUENT_WORDS)
+    at = np.full(len(data), -1)
+    at[1:] = np.maximum.accumulate(np.where(frequent, np.arange(len(data)), -1))[:-1]
+    known = at >= own
+    last = np.where(known, data[at], END).astype(np.uint32)
+    last_but_one = np.where(known, last[at], END).astype(np.uint32)
+    style = _with(np.full(len(data), FREQUENT, np.uint32), last)
+    found, context = [style, _with(style, last_but_one)], np.zeros(len(data), np.uint32)
+    for back in range(1, 4):
+        context = _with(context, _before(data, begins, back))
+        found.append(context)
+    return found
+
+
 class Code:
-    """A prefix code of the 256 bytes, shorter for those with larger ``counts``."""
+    """A prefix code of the 256 bytes, shorter for those with larger ``counts``, and the contexts that predict it."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, contexts: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]):
+        self.contexts = contexts
         heap = [(int(c) + 1, b, b) for b, c in enumerate(counts)]
         heapq.heapify(heap)
         parent, node = {}, 256
@@ -68,16 +118,8 @@ def decisions(code: Code, data: np.ndarray, begins: np.ndarray) -> tuple[np.ndar
     first = np.cumsum(count) - count
     at = np.repeat(code.begin[data] - first, count) + np.arange(int(count.sum()))
     node, slots = code.nodes[at], []
-    context = np.zeros(len(data), np.uint32)
-    for back in range(1, max(ORDERS) + 1):
-        before = np.full(len(data), END, np.uint32)
-        before[back:] = data[:-back]
-        for step in range(back):  # nothing of the word before
-            before[np.minimum(begins[:-1] + step, len(data) - 1)] = END
-        context = (context + before + np.uint32(1)) * np.uint32(0x2C1B3C6D)
-        context ^= context >> np.uint32(15)
-        if back in ORDERS:
-            slots.append((np.repeat(context, count) + node) * np.uint32(0x297A2D39) >> np.uint32(32 - SLOT_BITS))
+    for context in code.contexts(data, begins):
+        slots.append((np.repeat(context, count) + node) * np.uint32(0x297A2D39) >> np.uint32(32 - SLOT_BITS))
     return code.bits[at], slots, first
 
 
@@ -93,8 +135,8 @@ class Mixer:
         self.code = code
         self.odds = np.log((counts[:, :, 1] + 0.4) / (counts[:, :, 0] + 0.4)).astype(np.float32)
         self.confidence = np.searchsorted(CONFIDENT, counts[-2:].sum(2), "right").astype(np.uint8)
-        self.weights = np.full((len(ORDERS), GATES), 1 / len(ORDERS), np.float32)
-        self.pace = np.full((len(ORDERS), GATES), 1e-3)
+        self.weights = np.full((PREDICTORS, GATES), 1 / PREDICTORS, np.float32)
+        self.pace = np.full((PREDICTORS, GATES), 1e-3)
         self.outcomes = np.zeros((GATES, LEVELS, 2))
         self.finish()
 
@@ -120,7 +162,7 @@ class Mixer:
         return (gate.astype(np.int32) * LEVELS + level) * 2 + bits
 
     def learn(self, data: np.ndarray, begins: np.ndarray, rate: float = 0.1) -> None:
-        """Predict words batch by batch, and correct the mixing after each."""
+        """Predict sequences batch by batch, and correct the mixing after each."""
         bits, slots, _ = decisions(self.code, data, begins)
         odds, gate = self._inputs(slots)
         for i in range(0, len(bits), BATCH):
@@ -134,7 +176,7 @@ class Mixer:
                 self.weights[k] += rate * step / np.sqrt(self.pace[k])
 
     def score(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability."""
+        """log10 of each sequence's probability."""
         bits, slots, first = decisions(self.code, data, begins)
         odds, gate = self._inputs(slots)
         found = self.log10[self._cell(self._mixed(odds, gate), gate, bits)]

@@ -49,7 +49,7 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is to a language model of the others; a seventh of them is held out."""
     held_out = fold("doc_id", 7) == 2
     scores = score_texts(read(spark, folder, "documents"), held_out)
-    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     return scores.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), *columns)
 
 

@@ -1,15 +1,22 @@
 """Language-model scores of whole texts, from statistics of the entire corpus.
 
 Every distinct word goes once from each batch of texts to its hash bucket, with
-its counts. The buckets form the vocabulary. A word's probability is its share
-of the corpus, discounted; what that leaves is shared out among rare and new
-words by the model of :mod:`snapmart.llm.mixing`, trained on the vocabulary.
-Each distinct word is scored once, however often it occurs. Chunks of texts then
-ask the buckets for their words' scores and add them up.
+its counts. The buckets form the vocabulary and give every word a class: the most
+frequent words have one each, rare and new words share one, all others go by their
+last letters. The model of :mod:`snapmart.llm.mixing` then predicts each word's class
+from the words before it. Within its class, a word has its share of the corpus;
+a rare or new one is spelled, by a second such model trained on the vocabulary.
+
+Chunks of texts ask the buckets for their words' classes and scores. Each distinct
+word is spelled once, however often it occurs, and a text's classes, a byte for each
+word, are all that the first model reads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -17,14 +24,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.chunks import by_bucket, chunk_count, in_chunks, in_order, table_of
-from snapmart.llm.mixing import ORDERS, SLOTS, Code, Mixer, count_outcomes, symbols
+from snapmart.llm.mixing import (
+    END,
+    FREQUENT,
+    FREQUENT_WORDS,
+    PREDICTORS,
+    SLOTS,
+    Code,
+    Mixer,
+    class_contexts,
+    count_outcomes,
+    letter_contexts,
+    symbols,
+)
 from snapmart.llm.text import LOWER, slices, words_of
 from snapmart.session import Staged
 
 END_HASH = np.uint64(0)  # stands for a text's end among the word hashes
 #: Of the training documents, one in so many fits the mixing, the others the predictors.
 MIXING_SHARE = 8
+#: The class of words that training has once or never; the most frequent words follow from FREQUENT on.
+RARE, BY_ENDING = 0, FREQUENT + FREQUENT_WORDS
 WORDS_AT_ONCE = 1 << 15
+CLASSES_AT_ONCE = 1 << 17
 BLOCK_SLOTS = 1 << 15
 
 WORDS = pa.schema(
@@ -115,13 +137,13 @@ def _byte_counts(batches):
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
 
 
-def _outcome_counts(code: Code):
+def _outcome_counts(code: Code, read: Callable):
     def run(batches):
-        total, any_words = np.zeros((len(ORDERS), SLOTS, 2), np.float32), False
-        for data, begins in _some_words(batches, "count"):
+        total, any_data = np.zeros((PREDICTORS, SLOTS, 2), np.float32), False
+        for data, begins in read(batches):
             count_outcomes(code, data, begins, total)
-            any_words = True
-        if any_words:
+            any_data = True
+        if any_data:
             blocks = total.reshape(-1, BLOCK_SLOTS * 2)
             packed = [zstandard.compress(b.tobytes(), 1) for b in blocks]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks))), pa.array(packed, pa.binary())], ["block", "n"])
@@ -136,30 +158,29 @@ def _add_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"][:1], "n": pa.array([zstandard.compress(total.tobytes(), 1)], pa.binary())})
 
 
-def train(vocabulary: DataFrame) -> Mixer:
-    """Fit the model on the whole vocabulary; what reaches the driver has a fixed size."""
-    counts = np.zeros(256)
-    for r in vocabulary.mapInArrow(_byte_counts, "byte long, n double").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        counts[r.byte] = r.n
-    code = Code(counts)
-    total = np.zeros((len(ORDERS) * SLOTS // BLOCK_SLOTS, BLOCK_SLOTS * 2), np.float32)
-    blocks = vocabulary.mapInArrow(_outcome_counts(code), "block long, n binary")
+def train(code: Code, counted: DataFrame, count: Callable, mixed: DataFrame, mix: Callable) -> Mixer:
+    """Fit the predictors on all that ``count`` reads from ``counted``, and then the mixing on the other table.
+
+    What reaches the driver has a fixed size.
+    """
+    total = np.zeros((PREDICTORS * SLOTS // BLOCK_SLOTS, BLOCK_SLOTS * 2), np.float32)
+    blocks = counted.mapInArrow(_outcome_counts(code, count), "block long, n binary")
     for r in blocks.groupBy("block").applyInArrow(_add_blocks, "block long, n binary").toLocalIterator():
         total[r.block] = np.frombuffer(zstandard.decompress(bytes(r.n)), np.float32)
-    model = Mixer(code, total.reshape(len(ORDERS), SLOTS, 2))
-    shared = vocabulary.sparkSession.sparkContext.broadcast(model)
+    model = Mixer(code, total.reshape(PREDICTORS, SLOTS, 2))
+    shared = counted.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches):
         own = Mixer.__new__(Mixer)
         own.__dict__ |= shared.value.__dict__ | {k: getattr(shared.value, k).copy() for k in ("weights", "outcomes", "pace")}
-        for data, begins in _some_words(batches, "mix"):
+        for data, begins in mix(batches):
             own.learn(data, begins)
         n = own.outcomes.sum()
         if n:
             values = np.concatenate([own.weights.ravel() * n, own.outcomes.ravel(), [n]])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["i", "x"])
 
-    found = sorted(tuple(r) for r in vocabulary.mapInArrow(learn, "i long, x double").groupBy("i").agg(F.sum("x")).collect())
+    found = sorted(tuple(r) for r in mixed.mapInArrow(learn, "i long, x double").groupBy("i").agg(F.sum("x")).collect())
     shared.unpersist()
     if found:  # the tasks' weights count by the decisions that they have seen
         values = np.array([x for _, x in found])
@@ -169,12 +190,72 @@ def train(vocabulary: DataFrame) -> Mixer:
     return model
 
 
+def train_spelling(vocabulary: DataFrame) -> Mixer:
+    """Fit the model of words' letters on the whole vocabulary."""
+    counts = np.zeros(256)
+    for r in vocabulary.mapInArrow(_byte_counts, "byte long, n double").groupBy("byte").agg(F.sum("n").alias("n")).collect():
+        counts[r.byte] = r.n
+    count, mix = (partial(_some_words, use=use) for use in ("count", "mix"))
+    return train(Code(counts, letter_contexts), vocabulary, count, vocabulary, mix)
+
+
+def _frequent_words(vocabulary: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words, rising."""
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                hashes, _, _, counts, mixing = _arrays(row)
+                n = np.where(hashes == END_HASH, 0, counts + mixing).astype(np.int64)
+                top = np.lexsort((hashes, -n))[:FREQUENT_WORDS]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[top].view(np.int64)), pa.array(n[top])], ["hash", "n"])
+
+    found = vocabulary.mapInArrow(run, "hash long, n long").where("n > 0").orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS)
+    return np.sort(np.array([r.hash for r in found.collect()], np.int64).view(np.uint64))
+
+
+def _classes(row: dict, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class and the count of each word of a bucket."""
+    hashes, lengths, letters, counts, mixing = _arrays(row)
+    counts, ends = (counts + mixing).astype(np.int64), np.cumsum(lengths)
+    padded = np.concatenate((np.zeros(2, np.int64), letters))
+    ending = padded[ends + 1] * 256 + np.where(lengths > 1, padded[ends], 0)
+    found = BY_ENDING + ending * 40503 % 65521 % (256 - BY_ENDING)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+        found = np.where(frequent[at] == hashes, FREQUENT + at, found)
+    return np.where(lengths == 0, END, np.where(counts < 2, RARE, found)).astype(np.uint8), counts
+
+
+def _class_totals(vocabulary: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """For each class, its tokens in training, and its words that occur there at all, once and twice."""
+
+    def run(batches):
+        total = np.zeros((256, 4))
+        for batch in batches:
+            for kind, n in (_classes(row, frequent) for row in batch.to_pylist()):
+                total += np.stack([np.bincount(kind, x, 256) for x in (n, n > 0, n == 1, n == 2)], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), *(pa.array(x) for x in total.T.copy())], ["class", *names])
+
+    names, total = ["tokens", "types", "once", "twice"], np.zeros((256, 4))
+    found = vocabulary.mapInArrow(run, "class long, " + ", ".join(f"{k} double" for k in names))
+    for r in found.groupBy("class").agg(*[F.sum(k) for k in names]).collect():
+        total[r[0]] = r[1:]
+    return total
+
+
 ASKED_SQL = "bucket int, chunk int, hashes binary"
 ASKED = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), ("hashes", pa.binary())])
-TOLD_SQL = "chunk int, hashes binary, counts binary, scores binary"
-TOLD = pa.schema([("chunk", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary()), ("scores", pa.binary())])
-SCORES = pa.schema(
-    [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_counts", pa.float64()), ("score", pa.float64())]
+TOLD_SQL = "chunk int, hashes binary, counts binary, scores binary, classes binary"
+TOLD = pa.schema([("chunk", pa.int32()), *((c, pa.binary()) for c in ("hashes", "counts", "scores", "classes"))])
+CODED_SQL = "doc_id long, n_bytes long, n_tokens long, n_known long, log_counts double, within double, classes binary"
+CODED = pa.schema(
+    [
+        *((c, pa.int64()) for c in ("doc_id", "n_bytes", "n_tokens", "n_known")),
+        ("log_counts", pa.float64()),
+        ("within", pa.float64()),
+        ("classes", pa.binary()),
+    ]
 )
 
 
@@ -188,44 +269,90 @@ def _ask(n: int):
     return run
 
 
-def _with_counts(spelled: np.ndarray, counts: np.ndarray, tokens: int, types: int, discount: float) -> np.ndarray:
-    """log10 of each word's probability: its share of the corpus, discounted, and of the rest what the model gives it."""
-    if not tokens:
-        return spelled
-    return np.log10(np.maximum(counts - discount, 0) / tokens + discount * types / tokens * 10.0 ** np.maximum(spelled, -290))
+def _within_class(spelled: np.ndarray, kind: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """log10 of each word's probability, given its class.
 
+    A word of the rare class is either one that training has once or a new one.
+    Words seen twice tell how often the former come up again.
+    """
+    _, _, once, twice = totals.sum(0)
+    again = 2 * twice / (2 * twice + once + 1)
+    rare = np.where(counts == 1, again / max(once, 1), 0) + (1 - again) * 10.0 ** np.maximum(spelled, -290)
+    share = np.maximum(counts, 1) / np.maximum(totals[kind, 0], 1)
+    return np.log10(np.where(kind == RARE, rare, share))
 
-def _tell(shared, tokens: int, types: int, discount: float):
+
+def _tell(shared, frequent: np.ndarray, totals: np.ndarray):
     def run(asked: pa.Table, known: pa.Table) -> pa.Table:
         if not len(asked):
             return table_of([], TOLD)
-        scores = [shared.value.score(data, begins) for data, begins in _some_words(known.to_batches())]
-        hashes, _, _, counts, mixing = _arrays(known.to_pylist()[0])
-        counts, rows = (counts + mixing).astype(float), []
-        scores = _with_counts(np.concatenate(scores), counts, tokens, types, discount)
+        row = known.to_pylist()[0]
+        hashes, (kind, counts), rows = np.frombuffer(row["hashes"], np.uint64), _classes(row, frequent), []
+        spelled = np.concatenate([shared.value.score(data, begins) for data, begins in _some_words(known.to_batches())])
+        scores = _within_class(spelled, kind, counts, totals).astype(np.float32)
         for chunk, wanted in zip(asked["chunk"].to_pylist(), asked["hashes"].to_pylist(), strict=True):
             at = np.searchsorted(hashes, np.frombuffer(wanted, np.uint64))
-            rows.append((chunk, wanted, counts[at].astype(np.uint64).tobytes(), scores[at].astype(np.float32).tobytes()))
+            rows.append((chunk, wanted, counts[at].tobytes(), scores[at].tobytes(), kind[at].tobytes()))
         return table_of(rows, TOLD)
 
     return run
 
 
-def _sum_up(texts: pa.Table, told: pa.Table) -> pa.Table:
+def _code(texts: pa.Table, told: pa.Table) -> pa.Table:
+    """Each text's words as a byte for the class of each, with what is known of them apart from their order."""
     texts = in_order(texts)
-    hashes, counts, scores = (
+    hashes, counts, scores, kinds = (
         np.concatenate([np.frombuffer(v.as_py(), kind) for v in told[c]])
-        for c, kind in (("hashes", np.uint64), ("counts", np.uint64), ("scores", np.float32))
+        for c, kind in (("hashes", np.uint64), ("counts", np.int64), ("scores", np.float32), ("classes", np.uint8))
     )
     order = np.argsort(hashes)
-    hashes, counts, scores = hashes[order], counts[order], scores[order].astype(float)
-    logs, end, columns = np.log10(counts + 1.0), int(np.searchsorted(hashes, END_HASH)), []
+    hashes, counts, scores, kinds = hashes[order], counts[order], scores[order].astype(float), kinds[order]
+    logs, end, columns, classes = np.log10(counts + 1.0), int(np.searchsorted(hashes, END_HASH)), [], []
     for part in slices(texts["text"]):
         words = words_of(part)
         at = np.searchsorted(hashes, words.hash)
         sums = [np.diff(np.concatenate(([0], np.cumsum(x)))[words.bounds]) for x in (counts[at] > 0, logs[at], scores[at])]
-        columns.append([np.diff(words.bounds) + 1, sums[0] + (counts[end] > 0), sums[1] + logs[end], sums[2] + scores[end]])
-    return pa.table([texts["doc_id"], *(np.concatenate(c) for c in zip(*columns, strict=True))], schema=SCORES)
+        n = np.diff(words.bounds) + 1
+        columns.append([np.diff(part.offsets), n, sums[0] + (counts[end] > 0), sums[1] + logs[end], sums[2] + scores[end]])
+        own = kinds[at].tobytes()
+        classes += [own[a:b] + bytes([END]) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+    return pa.table([texts["doc_id"], *(np.concatenate(c) for c in zip(*columns, strict=True)), pa.array(classes, pa.binary())], schema=CODED)
+
+
+def _some_classes(batches, with_rows: bool = False):
+    """Coded texts, a bounded number of words at a time; a very long text is cut, each part with a beginning of its own."""
+    for batch in batches:
+        parts, rows, size = [], [], 0
+        for row, text in enumerate(batch["classes"].to_pylist()):
+            for i in range(0, len(text), CLASSES_AT_ONCE):
+                part = text[i : i + CLASSES_AT_ONCE]
+                if size + len(part) > CLASSES_AT_ONCE:
+                    yield _joined(parts, rows, with_rows)
+                    parts, rows, size = [], [], 0
+                parts.append(part)
+                rows.append(row)
+                size += len(part)
+        if parts:
+            yield _joined(parts, rows, with_rows)
+
+
+def _joined(parts: list[bytes], rows: list[int], with_rows: bool) -> tuple:
+    begins = np.cumsum([0, *map(len, parts)])
+    return np.frombuffer(b"".join(parts), np.uint8), begins, *([np.array(rows)] if with_rows else [])
+
+
+def _add_order(shared):
+    """Add to each text's score that of its classes."""
+
+    def run(batches):
+        for batch in batches:
+            score = batch["within"].to_numpy().copy()
+            for data, begins, rows in _some_classes([batch], with_rows=True):
+                score += np.bincount(rows, shared.value.score(data, begins), len(score))
+            columns = {c: batch[c] for c in ("doc_id", "n_bytes", "n_tokens", "n_known", "log_counts")}
+            yield pa.RecordBatch.from_pydict(columns | {"score": pa.array(score)})
+
+    return run
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -234,37 +361,43 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Tokens are a text's words, A-Z taken as a-z, and its end. Returns a row
     per document: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
     training), ``train_tokens`` (all tokens there), ``base_score`` (log10
-    probability by smoothed word counts) and ``score`` (by the model).
+    probability by smoothed word counts), ``score`` (by the model) and
+    ``bits_per_byte`` (the same score as the text's size when coded by the
+    model; null for an empty text).
 
     A null text counts as empty and is its end alone. Rows without an id are
     held out. Repeated rows are all counted and scored. Other columns are not
     read, so their names cannot clash.
     """
     spark, n = docs.sparkSession, chunk_count(docs)
+    context = spark.sparkContext
     texts = in_chunks(docs, id_col, text_col, n)
-    mixing = F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(MIXING_SHARE)) == 0
-    trains = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), held_out.alias("held"))
-    use = F.when(F.coalesce("held", F.lit(True)) | F.col("doc_id").isNull(), 0).when(mixing, 2).otherwise(1)
-    sent = trains.select("text", use.alias("use")).mapInArrow(_send_words(n), WORDS_SQL)
+    mixing = F.pmod(F.xxhash64(F.col(id_col).cast("long"), F.lit("mixing")), F.lit(MIXING_SHARE)) == 0
+    use = F.when(F.coalesce(held_out, F.lit(True)) | F.col(id_col).isNull(), 0).when(mixing, 2).otherwise(1)
+    sent = docs.select(F.col(text_col).cast("string").alias("text"), use.alias("use")).mapInArrow(_send_words(n), WORDS_SQL)
     vocabulary = Staged(spark, sent.groupBy("bucket").applyInArrow(_merge_bucket, WORDS_SQL), "vocabulary").df
 
-    def totals(batches):
-        for batch in batches:
-            counts = [c + m for *_, c, m in map(_arrays, batch.to_pylist())]
-            found = [[int(c.sum()), int((c > 0).sum()), int((c == 1).sum()), int((c == 2).sum())] for c in counts]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["tokens", "types", "once", "twice"])
-
-    names = ["tokens", "types", "once", "twice"]
-    size = vocabulary.mapInArrow(totals, ", ".join(f"{k} long" for k in names)).agg(*[F.sum(k) for k in names]).first()
-    tokens, types, once, twice = (int(x or 0) for x in size)
-    discount = (once + 1) / (once + 2 * twice + 2)
-    shared = spark.sparkContext.broadcast(train(vocabulary))
+    frequent = _frequent_words(vocabulary)
+    totals = _class_totals(vocabulary, frequent)
+    tokens, types = (int(x) for x in totals.sum(0)[:2])
+    spelling = context.broadcast(train_spelling(vocabulary))
     asked = texts.groupBy("chunk").applyInArrow(_ask(n), ASKED_SQL)
-    told = asked.groupBy("bucket").cogroup(vocabulary.groupBy("bucket")).applyInArrow(_tell(shared, tokens, types, discount), TOLD_SQL)
-    scored = texts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
-        _sum_up, "doc_id long, n_tokens long, n_known long, log_counts double, score double"
+    told = asked.groupBy("bucket").cogroup(vocabulary.groupBy("bucket")).applyInArrow(_tell(spelling, frequent, totals), TOLD_SQL)
+    coded = Staged(spark, texts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(_code, CODED_SQL), "coded-texts").df
+
+    counted, mixed = (coded.select(F.col("doc_id").alias(id_col), "classes").where(use == k).select("classes") for k in (1, 2))
+    order = context.broadcast(train(Code(totals[:, 0], class_contexts), counted, _some_classes, mixed, _some_classes))
+    scored = coded.mapInArrow(
+        _add_order(order), "doc_id long, n_bytes long, n_tokens long, n_known long, log_counts double, score double"
     )
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(tokens + types + 1)))
+    bits = F.when(F.col("n_bytes") > 0, -F.col("score") * np.log2(10).item() / F.col("n_bytes"))
     return scored.select(
-        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        "score",
+        bits.alias("bits_per_byte"),
     )

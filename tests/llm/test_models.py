@@ -5,14 +5,15 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snapmart.llm import chat, embeddings, quality, toxicity
+from snapmart.llm import chat, embeddings, mixing, quality, scoring, toxicity
 from snapmart.llm.embeddings import near_duplicate_vectors
 from snapmart.llm.packing import pack
-from snapmart.llm.queries import document_quality, document_toxicity
+from snapmart.llm.queries import document_log_probabilities, document_quality, document_toxicity
 from snapmart.llm.scoring import score_texts
 
 
@@ -75,6 +76,36 @@ def test_language_model_counts_and_probabilities(spark):
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_language_model_beats_word_counts_on_held_out_texts(spark, folder):
+    found = document_log_probabilities(spark, folder).where("held_out")
+    better = F.avg((F.col("score") > F.col("base_score")).cast("int"))
+    score, base, share = found.agg(F.sum("score"), F.sum("base_score"), better).first()
+    assert score > 0.96 * base and share > 0.8
+
+
+@pytest.mark.parametrize("contexts", [mixing.letter_contexts, mixing.class_contexts])
+def test_probabilities_of_all_continuations_add_up_to_one(contexts):
+    data = np.random.default_rng(5).integers(0, 90, 5000).astype(np.uint8)
+    begins = np.arange(0, 5001, 50)
+    code, counts = mixing.Code(np.bincount(data, minlength=256), contexts), np.zeros((mixing.PREDICTORS, mixing.SLOTS, 2), np.float32)
+    mixing.count_outcomes(code, data, begins, counts)
+    model = mixing.Mixer(code, counts)
+    model.learn(data, begins)
+    model.finish()
+    after = np.concatenate([np.append(data[:7], b) for b in range(256)]).astype(np.uint8)
+    scores = model.score(after, np.arange(0, len(after) + 1, 8)) - model.score(data[:7], np.array([0, 7]))
+    assert (10.0**scores).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_long_texts_are_scored_whole(monkeypatch):
+    monkeypatch.setattr(scoring, "CLASSES_AT_ONCE", 16)
+    batch = pa.RecordBatch.from_pydict({"classes": [b"a" * 40, b"b", b"c" * 15, b"d" * 16]})
+    found = list(scoring._some_classes([batch], with_rows=True))
+    assert b"".join(data.tobytes() for data, _, _ in found) == b"a" * 40 + b"b" + b"c" * 15 + b"d" * 16
+    assert all(len(data) <= 16 and begins[-1] == len(data) for data, begins, _ in found)
+    assert [r for *_, rows in found for r in rows] == [0, 0, 0, 1, 2, 3]
+
+
 def test_pieces_round_trip_to_the_tokenizer_ids(spark):
     texts = ["Hello, wörld  \n\n x" * 400, None, "", "a<|endoftext|>b", " " * 3000, "a" * 5000, "日本語 🎉 \x00", "same", "same"]
     docs = spark.createDataFrame([(min(i, 7), t, 1) for i, t in enumerate(texts)], "doc_id long, text string, start int")
