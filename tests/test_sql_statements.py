@@ -4,11 +4,13 @@ import os
 
 import pytest
 
-from snapmart.plans import captures, changes, checks, contacts, end_to_end, history, orders, payments, related, revenue, snapshots
+from snapmart.plans import captures, changes, checks, contacts, end_to_end, history, orders, payments, related, restatement, revenue, snapshots, teams
 from snapmart.streaming import captures as streaming
 from tests.support import duck, rows_of, sql_rows
 
 CASES = {
+    "team_sales_rollup": (teams.team_sales_rollup, teams.TEAM_SALES_SQL),
+    "refresh_all_and_restate_reports": (restatement.refresh_all_and_restate_reports, restatement.RESTATED_FIGURES_SQL),
     "unpaid_orders_report": (payments.unpaid_orders_report, payments.UNPAID_ORDERS_SQL),
     "order_state_history": (history.order_state_history, history.ORDER_STATE_HISTORY_SQL),
     "related_products": (related.related_products, related.RELATED_PRODUCTS_SQL),
