@@ -54,14 +54,13 @@ def team_totals(spark: SparkSession, staff: DataFrame, sales: DataFrame) -> Data
     people = staff.select("employee_number").join(sales, "employee_number", "left")
     people = people.select(F.col("employee_number").alias("member"), F.coalesce("own_sales", F.lit(0)).cast(MONEY).alias("own_sales"))
     links = staff.select(F.col("employee_number").alias("member"), F.col("reports_to").alias("above"))
-    links = links.join(people.select(F.col("member").alias("above")), "above", "left_semi").select("member", "above")
+    links = links.join(staff.select(F.col("employee_number").alias("above")), "above", "left_semi").select("member", "above")
     links = Staged(spark, links, "links").df
     circles = Staged(spark, reporting_circles(spark, links), "circles").df
 
     totals = Staged(spark, people.withColumn("size", F.lit(1).cast("long")).withColumn("sales", F.col("own_sales")), "teams").df
     up = links.join(circles, "member", "left_anti").withColumn("least", F.col("member"))
-    while not up.isEmpty():
-        up = Staged(spark, up, "superiors").df
+    while not (up := Staged(spark, up, "superiors").df).isEmpty():
         added = up.join(totals, "member").groupBy(F.col("above").alias("member"))
         added = added.agg(F.sum("size").alias("_size"), F.sum("sales").alias("_sales"))
         more = [(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).cast(kind).alias(c) for c, kind in (("size", "long"), ("sales", MONEY))]
