@@ -20,8 +20,8 @@ ASSIGNED_LEAST = 12
 # Runs of fewer characters fail as a whole, so the least length can stand in the pattern.
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-# Weak parts: a key of exactly 40 characters with both cases and a digit; an address with a host.
-KEY = r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+# Weak parts: a key of exactly 40 characters with both cases and a digit, also right after "="; an address with a host.
+KEY = r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[A-Za-z0-9._~/-]*)?"
 
 BASE_KINDS = ("assign", "access", "hex")
