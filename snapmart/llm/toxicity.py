@@ -5,17 +5,20 @@ different parts of its hash, so that two words rarely share all of it. Filters
 of one to three words slide over the text, and the strongest answer of each
 filter anywhere in the text decides. Scores are calibrated by language, which is
 told from the function words of the text itself: 0.5 is each language's own
-threshold.
+threshold. The network is fitted on a bounded sample, the thresholds are set on
+all labelled documents that it was not fitted on.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.sampling import labelled_sample
+from snapmart.llm.sampling import known_labels, labelled_sample
 from snapmart.llm.text import IS_LETTER, Slice, slices, words_of
 
 TABLES, TABLE_BITS, SIZE = 3, 17, 4
@@ -24,6 +27,10 @@ FILTERS = 3  # of each width
 #: The classifier is fitted on at most so many labelled documents.
 SAMPLE_ROWS = 6000
 EPOCHS = 6
+#: To set thresholds, log odds are counted in steps of this size, up to LIMIT either way.
+STEP, LIMIT = 1 / 128, 50
+#: A language with fewer documents of either label than this has the threshold of all languages together.
+LEAST_LABELLED = 10
 
 # Frequent function words, which tell the language of a text.
 FUNCTION_WORDS = {
@@ -42,6 +49,11 @@ def _hashes(text: str) -> np.ndarray:
 _KNOWN = [np.sort(_hashes(words)) for words in FUNCTION_WORDS.values()]
 
 
+def _digest(hashes: np.ndarray) -> bytes:
+    """Stands for a text's words."""
+    return hashlib.blake2b(hashes.tobytes(), digest_size=8).digest()
+
+
 def _rows_of(hashes: np.ndarray) -> list[np.ndarray]:
     """The row of each word in each of the embedding tables."""
     mask = np.uint64((1 << TABLE_BITS) - 1)
@@ -69,6 +81,7 @@ class WordFilters:
             f[0, 0] = 1 + 0.1 * rng.random(FILTERS)
         self.weights, self.bias = np.full(len(WIDTHS) * FILTERS, 0.3), -2.0
         self.thresholds = np.zeros(len(_KNOWN) + 1)
+        self.fitted_on: frozenset[bytes] = frozenset()
 
     def _embed(self, rows: list[np.ndarray]) -> np.ndarray:
         return sum(t[r] for t, r in zip(self.tables, rows, strict=True))
@@ -102,7 +115,7 @@ class WordFilters:
         return 1 / (1 + np.exp(-np.clip(above, -500, 500)))
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.3, seed: int = 1) -> WordFilters:
-        """Fit on most of the texts, and set the thresholds on the rest."""
+        """Fit on most of the texts; the rest is left to set the thresholds on, see :meth:`calibrate`."""
         rng = np.random.default_rng(seed)
         held = rng.random(len(texts)) < 0.2
         train = np.flatnonzero(~held)
@@ -111,7 +124,7 @@ class WordFilters:
             order = rng.permutation(train)
             for own in np.split(order, range(32, len(order), 32)):
                 self._step([texts[i] for i in own], labels[own], rate / (1 + epoch))
-        self._calibrate([texts[i] for i in np.flatnonzero(held)], labels[held])
+        self.fitted_on = frozenset(_digest(texts[i]) for i in train)
         return self
 
     def _start_from_odds(self, texts: list[np.ndarray], y: np.ndarray) -> None:
@@ -142,33 +155,61 @@ class WordFilters:
         self.weights -= rate * (pooled.T @ error)
         self.bias -= rate * error.sum()
 
-    def _calibrate(self, texts: list[np.ndarray], y: np.ndarray) -> None:
-        """For each language the threshold with fewest errors, in the middle of its range; else the common one."""
-        bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).astype(np.int64)
-        hashes = np.concatenate([np.empty(0, np.uint64), *texts])
-        found, language = self.logits(hashes, bounds), languages(hashes, bounds)
-        self.thresholds[:] = _threshold(found, y)
+    def calibrate(self, language: np.ndarray, level: np.ndarray, label: np.ndarray, n: np.ndarray) -> None:
+        """For each language the threshold with fewest errors, in the middle of its range; else the common one.
+
+        ``n`` documents have this language, label and log odds of ``level`` steps.
+        """
+        self.thresholds[:] = _threshold(level, label, n)
         for k in range(len(self.thresholds)):
             own = language == k
-            if min(y[own].sum(), (1 - y[own]).sum()) >= 10:
-                self.thresholds[k] = _threshold(found[own], y[own])
+            if min(n[own & (label == 1)].sum(), n[own & (label == 0)].sum()) >= LEAST_LABELLED:
+                self.thresholds[k] = _threshold(level[own], label[own], n[own])
 
 
-def _threshold(found: np.ndarray, y: np.ndarray) -> float:
-    if len(set(y.tolist())) < 2:
+def _threshold(level: np.ndarray, label: np.ndarray, n: np.ndarray) -> float:
+    if len(set(label.tolist())) < 2:
         return 0.0
-    order = np.argsort(found)
-    found, y = found[order], y[order]
-    wrong = np.concatenate(([0], np.cumsum(y))) + np.concatenate((np.cumsum((1 - y)[::-1])[::-1], [0]))
-    ends = np.concatenate(([found[0] - 1], found, [found[-1] + 1]))
+    levels, at = np.unique(level, return_inverse=True)
+    clean, toxic = (np.bincount(at, n * (label == y), len(levels)) for y in (0, 1))
+    wrong = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
+    ends = np.concatenate(([levels[0] - 1 / STEP], levels, [levels[-1] + 1 / STEP]))
     best = np.flatnonzero(wrong == wrong.min())
-    return float((ends[best[0]] + ends[best[-1] + 1]) / 2)
+    return float((ends[best[0]] + ends[best[-1] + 1]) / 2 * STEP)
+
+
+def _calibrate(model: WordFilters, docs: DataFrame, labels: DataFrame, usable: Column) -> None:
+    """Set the thresholds on all labelled documents whose words the model was not fitted on.
+
+    Texts are scored where they are read, and only their scores meet the labels.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch["text"]):
+                words = words_of(part, within=IS_LETTER)
+                texts = zip(words.bounds, words.bounds[1:], strict=False)
+                new = pa.array([_digest(words.hash[a:b]) not in shared.value.fitted_on for a, b in texts], pa.bool_())
+                odds = np.clip(shared.value.logits(words.hash, words.bounds), -LIMIT, LIMIT)
+                columns = [
+                    batch["doc_id"].slice(part.first, len(new)),
+                    pa.array(languages(words.hash, words.bounds).astype(np.int32)),
+                    pa.array(np.round(odds / STEP).astype(np.int32)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "language", "level"]).filter(new)
+
+    rows = docs.where(usable).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    scored = rows.mapInArrow(run, "doc_id long, language int, level int")
+    counts = scored.join(known_labels(labels, "toxic", usable), "doc_id").groupBy("language", "level", "label").count().collect()
+    shared.unpersist()
+    model.calibrate(*np.array([tuple(r) for r in counts], np.int64).reshape(-1, 4).T)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, rows: int = SAMPLE_ROWS) -> WordFilters | None:
     """Fit the classifier on up to ``rows`` documents of ``labels`` for which ``usable`` holds.
 
-    Returns None if they do not show both labels.
+    The thresholds are set on all others of them, however many there are. Returns None if they do not show both labels.
     """
 
     def run(batches):
@@ -184,7 +225,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, rows: int =
     y = np.array([r.label for r in sample], float)
     if len(set(y.tolist())) < 2:
         return None
-    return WordFilters().fit([np.frombuffer(r.words, np.uint64) for r in sample], y)
+    model = WordFilters().fit([np.frombuffer(r.words, np.uint64) for r in sample], y)
+    _calibrate(model, docs, labels, usable)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: WordFilters | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -42,6 +42,22 @@ def test_classifiers_take_odd_texts(spark):
         assert score(docs.limit(0), model).count() == 0
 
 
+def test_toxicity_thresholds_rest_on_all_labelled_documents(spark):
+    # Made-up texts: "zorp" is toxic in English; in Spanish only "zorp" with "quux" is.
+    rng, rows = random.Random(5), []
+    for i in range(2000):
+        spanish, zorp, quux = i % 5 == 0, rng.random() < 0.5, rng.random() < 0.5
+        words = ["los", "una", "para"] if spanish else ["the", "and", "with"]
+        words += rng.choices([f"w{chr(97 + k)}" for k in range(20)], k=8) + ["zorp"] * zorp + ["quux"] * (zorp and quux)
+        rows.append((i, " ".join(words), int(zorp and (quux or not spanish))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.col("doc_id") >= 0, rows=150)
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.score_toxicity(docs, model).collect()}
+    for spanish in (True, False):
+        own = [found[i] == bool(y) for i, _, y in rows if (i % 5 == 0) == spanish]
+        assert np.mean(own) > 0.95
+
+
 def test_attention_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     model, x, bounds, y = quality.AttentionModel(), rng.random((6, quality.FEATURES)), np.array([0, 2, 6]), np.array([1.0, 0.0])
