@@ -89,7 +89,8 @@ def _windows(turns, budget: int, history: int, count):
             if not number and new[0].role == "system":
                 system = [new.pop(0)]
             recent = [t for t in [*repeated, *new] if t not in system]
-            repeated = system + [t for t in recent if t.total - t.tokens >= total - size - history]
+            room = min(history, budget - size - sum(t.tokens for t in system))
+            repeated = system + [t for t in recent if t.total - t.tokens >= total - size - room]
             new, number = [], number + 1
         new.append(Turn(role, text, size, total))
     if new:
@@ -105,8 +106,8 @@ def chat_windows(
     ``n_repeated`` (how many of its first turns an earlier window has too) and
     ``loss``, the spans of ``text`` to learn from. A window has at most
     ``budget`` tokens of turns, up to ``history`` of them repeated besides the
-    system turn, unless the system turn and one more exceed it together: no
-    turn is ever cut. ``tokenizer_dir`` defaults to the environment variable
+    system turn, as far as the next turn leaves room. Only where the system turn
+    and one more exceed the budget together is a window longer: no turn is ever cut. ``tokenizer_dir`` defaults to the environment variable
     TOKENIZER_DIR.
 
     A null role or text counts as empty. Rows without a conversation id form

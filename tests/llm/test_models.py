@@ -166,6 +166,16 @@ def test_chat_windows_round_trip(spark):
     assert chat.chat_windows(table.limit(0)).count() == 0
 
 
+def test_repeated_turns_leave_room_for_the_next():
+    # Made-up turns, each as many tokens long as its text has letters.
+    sizes = [10, 30, 20, 15, 75, 5, 95, 20, 90]
+    turns = [(1, "system" if not i else "user", "x" * n) for i, n in enumerate(sizes)]
+    found = list(chat._windows(turns, 100, 40, lambda role, text: len(text)))
+    windows = [([len(text) for _, text in chat._TURN.findall(w[2])], w[3]) for w in found]
+    assert [n for own, repeated in windows for n in own[repeated:]] == sizes
+    assert windows == [([10, 30, 20, 15], 0), ([10, 15, 75], 2), ([10, 5], 1), ([10, 95], 1), ([10, 20], 1), ([10, 90], 1)]
+
+
 @pytest.mark.parametrize("cell_rows", [embeddings.CELL_ROWS, 7])
 def test_vectors_link_as_by_brute_force(spark, monkeypatch, cell_rows):
     monkeypatch.setattr(embeddings, "CELL_ROWS", cell_rows)
