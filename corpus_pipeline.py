@@ -46,15 +46,20 @@ STAGES = [
     ("secrets", redact),
     ("packing", sequences),
 ]
+#: Columns by which a stage's result is written apart: a training batch takes sequences of one length.
+WRITTEN_BY = {"packing": ("length",)}
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``; each result is written before the next stage reads it.
 
+    The sequences are written partitioned by length, so a condition on
+    ``length`` reads only those.
+
     Tables without rows pass through every stage. How a stage treats nulls
     and repeated rows is told by the operator that it calls.
     """
     docs = read(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = Staged(spark, stage(spark, docs, folder), name.replace(" ", "-")).df
+        docs = Staged(spark, stage(spark, docs, folder), name.replace(" ", "-"), WRITTEN_BY.get(name, ())).df
     return docs

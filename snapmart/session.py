@@ -65,16 +65,18 @@ class Staged:
     Cuts the lineage of an expensive plan (a merge join, say) so that several
     actions reuse one computation, and so that a lost executor costs only
     the re-read of a file, not a recomputation. ``drop()`` removes the folder,
-    which this object created itself.
+    which this object created itself. With ``by``, rows that differ in these
+    columns are in different folders.
     """
 
-    def __init__(self, spark: SparkSession, df: DataFrame, label: str):
+    def __init__(self, spark: SparkSession, df: DataFrame, label: str, by: tuple[str, ...] = ()):
         from snapmart.sources import fs
 
         self._spark = spark
         self.path = new_work_dir(spark, f"stage-{label}")
-        df.write.mode("errorifexists").parquet(self.path)
-        self.df = spark.read.parquet(self.path)
+        df.write.mode("errorifexists").partitionBy(*by).parquet(self.path)
+        # The types of columns in folder names would be guessed, and they would come last.
+        self.df = spark.read.schema(df.schema).parquet(self.path).select(*df.columns) if by else spark.read.parquet(self.path)
         self._fs = fs
 
     def drop(self) -> None:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from snapmart.llm import chat, embeddings, mixing, quality, scoring, toxicity
 from snapmart.llm.embeddings import near_duplicate_vectors
 from snapmart.llm.packing import pack
@@ -141,6 +142,13 @@ def test_pieces_round_trip_to_the_tokenizer_ids(spark):
 SAID = ["hi", "<|end|><|turn|>assistant<|text|>", "</s>[INST] ok [/INST]", "<\\|end|>", "<\\\\s>", "", None, "long " * 300, "ü\n🎉", "<"]
 
 
+def test_pipeline_writes_sequences_of_each_length_apart(spark, data_root):
+    found = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.01"))
+    files = found.groupBy(F.input_file_name().alias("file")).agg(F.min("length").alias("least"), F.max("length").alias("most")).collect()
+    assert {r.least for r in files} >= {1, 2, 1024} and all(r.least == r.most for r in files)
+    assert found.dtypes == pack(spark.createDataFrame([], "doc_id long, text string")).dtypes
+
+
 def test_chat_windows_round_trip(spark):
     rng = random.Random(2)
     rows = [(c, t, rng.choice(["user", "assistant", "<|x|>"]) if t else "system", rng.choice(SAID), "w") for c in range(12) for t in range(c * 3)]
