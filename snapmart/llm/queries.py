@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.llm.copies import exact_copies
 from snapmart.llm.decontamination import find_items
 from snapmart.llm.embeddings import near_duplicate_vectors
 from snapmart.llm.packing import pack
 from snapmart.llm.quality import fit_quality, score_quality
+from snapmart.llm.ranking import best_documents
 from snapmart.llm.sampling import fold
 from snapmart.llm.scoring import score_texts
 from snapmart.llm.secrets import find_secrets, span_report
@@ -83,3 +85,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold credentials."""
     return span_report(find_secrets(read(spark, folder, "documents")))
+
+
+def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text, and which one of each to keep."""
+    return exact_copies(read(spark, folder, "documents"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to judge by eye how near the corpus comes to it."""
+    return best_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
