@@ -13,28 +13,15 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import pkgutil
 import sys
 
-PLAN_MODULES = [
-    "orders",
-    "revenue",
-    "changes",
-    "captures",
-    "contacts",
-    "checks",
-    "snapshots",
-    "end_to_end",
-    "history",
-    "payments",
-    "related",
-]
-
+from snapmart import plans
 
 def _jobs() -> dict[str, object]:
     found = {}
-    modules = [(f"snapmart.plans.{m}", m) for m in PLAN_MODULES] + [
-        ("snapmart.streaming.captures", "streaming")
-    ]
+    modules = [(f"snapmart.plans.{m.name}", m.name) for m in pkgutil.iter_modules(plans.__path__)]
+    modules.append(("snapmart.streaming.captures", "streaming"))
     for path, short in modules:
         mod = importlib.import_module(path)
         for name, fn in inspect.getmembers(mod, inspect.isfunction):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.amounts import line_amount
+from snapmart.operators.asof import with_latest
 from snapmart.plans.orders import CANCELLED, distinct_lines
 from snapmart.sources.tables import SourceTables
 
@@ -51,6 +52,22 @@ def unpaid_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_orders(t.shop_orders, t.order_details, t.payments)
 
 
+def latest_order_before_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every payment with its customer's latest order placed on or before that day."""
+    t = SourceTables(spark, source_dir)
+    orders = t.shop_orders.select("customer_number", "order_date", "order_number")
+    return with_latest(t.payments.distinct(), orders, "customer_number", at="payment_date", since="order_date", number="order_number")
+
+
+# -- SQL stating each job's result over the source tables as views (checked in DuckDB) --
+
+LATEST_ORDER_BEFORE_PAYMENT_SQL = """
+SELECT p.*, o.order_number, o.order_date
+FROM (SELECT DISTINCT * FROM payments) p
+LEFT JOIN shop_orders o ON o.customer_number = p.customer_number AND o.order_date <= p.payment_date
+QUALIFY row_number() OVER (PARTITION BY p.customer_number, p.check_number ORDER BY o.order_date DESC, o.order_number DESC) = 1
+"""
+
 UNPAID_ORDERS_SQL = """
 WITH amounts AS (
   SELECT order_number, sum(quantity_ordered * price_each) AS amount

@@ -39,17 +39,13 @@ def listed_products(products: DataFrame, product_lines: DataFrame) -> DataFrame:
     return products.select("product_code", "product_line").join(lines, "product_line", "left_semi")
 
 
-def line_totals(
-    lines: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    product_lines: DataFrame,
-    order_columns: tuple[str, ...] = (),
+def catalog_line_totals(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, order_columns: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Units and revenue per product line (and per ``order_columns``) over ``orders``.
+    """Order lines, units and revenue per product line of the catalog, listed or not, over ``orders``.
 
     ``orders`` may be pre-filtered; its filters reach the Parquet scan.
-    Output: product_line, *order_columns, units BIGINT, revenue DECIMAL(31,2).
+    Output: product_line, *order_columns, line_count BIGINT, units BIGINT, revenue DECIMAL(31,2).
     """
     cols = list(order_columns)
     o = orders.select("order_number", *cols)
@@ -59,14 +55,30 @@ def line_totals(
     # Sum per product first (combined before the shuffle, so a product on a
     # tenth of all lines is one row per task), then join the catalog.
     per_product = kept.groupBy("product_code", *cols).agg(
+        F.count(F.lit(1)).alias("_lines"),
         F.sum("quantity_ordered").alias("_units"),
         F.sum(line_amount("quantity_ordered", "price_each")).alias("_revenue"),
     )
-    per_line = (
+    return (
         per_product.join(catalog, "product_code")
         .groupBy("product_line", *cols)
-        .agg(F.sum("_units").cast("bigint").alias("units"), F.sum("_revenue").cast(REVENUE_TYPE).alias("revenue"))
+        .agg(
+            F.sum("_lines").alias("line_count"),
+            F.sum("_units").cast("bigint").alias("units"),
+            F.sum("_revenue").cast(REVENUE_TYPE).alias("revenue"),
+        )
     )
+
+
+def line_totals(
+    lines: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    product_lines: DataFrame,
+    order_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Units and revenue per listed product line (and per ``order_columns``) over ``orders``."""
+    per_line = catalog_line_totals(lines, orders, products, order_columns).drop("line_count")
     # Grouping by product line commutes with keeping listed lines only, so the
     # listed-line filter runs on the per-line totals, a handful of rows.
     return per_line.join(product_lines.select("product_line"), "product_line", "left_semi")

@@ -4,11 +4,14 @@ import os
 
 import pytest
 
-from snapmart.plans import captures, changes, checks, contacts, end_to_end, history, orders, payments, related, restatement, revenue, snapshots, teams
+from snapmart.plans import captures, changes, checks, contacts, duplicates, end_to_end, history, orders, payments, related, restatement, revenue, revenue_updates, snapshots, teams
 from snapmart.streaming import captures as streaming
 from tests.support import duck, rows_of, sql_rows
 
 CASES = {
+    "latest_order_before_payment": (payments.latest_order_before_payment, payments.LATEST_ORDER_BEFORE_PAYMENT_SQL),
+    "revenue_from_changes": (revenue_updates.revenue_from_changes, revenue_updates.REVENUE_FROM_CHANGES_SQL),
+    "matching_customers": (duplicates.matching_customers, duplicates.MATCHING_CUSTOMERS_SQL),
     "team_sales_rollup": (teams.team_sales_rollup, teams.TEAM_SALES_SQL),
     "refresh_all_and_restate_reports": (restatement.refresh_all_and_restate_reports, restatement.RESTATED_FIGURES_SQL),
     "unpaid_orders_report": (payments.unpaid_orders_report, payments.UNPAID_ORDERS_SQL),
