@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,9 @@ PIECES = pa.schema(
 )
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
+#: The fast encoder runs out of stack at about a million white-space characters in a row.
+LONG_BLANK = 1 << 16
+_BLANKS = re.compile(rf"\s{{{LONG_BLANK}}}")
 
 
 @lru_cache
@@ -38,7 +42,17 @@ def encoder(folder: str):
     return tiktoken.Encoding(VOCABULARY, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
 
 
+@lru_cache
+def _patient_encoder(folder: str):
+    """The same vocabulary in the library that also takes endless runs of white space."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
+    if text and len(text) > LONG_BLANK and _BLANKS.search(text):
+        return np.array(_patient_encoder(folder).encode(text, add_special_tokens=False).ids, "<u4")
     return encoder(folder).encode_to_numpy(text or "", allowed_special="all").astype("<u4")
 
 
