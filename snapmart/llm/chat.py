@@ -39,6 +39,11 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
+def _formatted(role: str, text: str) -> tuple[str, str, str]:
+    """A turn as it stands in a window: its head, its text and its end."""
+    return f"{TURN}{escape(role)}{TEXT}", escape(text), END
+
+
 class Turn(NamedTuple):
     role: str
     text: str
@@ -62,10 +67,10 @@ WINDOWS_SQL = "conv_id long, window long, text string, n_repeated long, loss arr
 def _window(conv_id: int | None, number: int, repeated: list[Turn], new: list[Turn]) -> tuple:
     out, loss, at = [], [], 0
     for i, turn in enumerate([*repeated, *new]):
-        head, text = f"{TURN}{escape(turn.role)}{TEXT}", escape(turn.text)
+        head, text, end = _formatted(turn.role, turn.text)
         if turn.role == "assistant" and i >= len(repeated):
             loss.append({"start": at + len(head), "end": at + len(head) + len(text)})
-        out.append(head + text + END)
+        out.append(head + text + end)
         at += len(out[-1])
     return conv_id, number, "".join(out), len(repeated), loss
 
@@ -118,7 +123,7 @@ def chat_windows(
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def count(role, text):
-        return len(token_ids(role, folder)) + len(token_ids(text, folder)) + 3
+        return len(token_ids("".join(_formatted(role, text)), folder))
 
     def run(batches):
         turns = (r for b in batches for r in zip(*(b[c].to_pylist() for c in ("conv_id", "role", "text")), strict=True))
