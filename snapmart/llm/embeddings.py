@@ -97,7 +97,8 @@ def _verify(least: float, kind: str):
         size = len(data[0]) // np.dtype(kind).itemsize
         usable = np.array([len(v) == len(data[0]) for v in data])  # a cell's key may stand for two sizes
         units = _units(np.frombuffer(b"".join(v for v, u in zip(data, usable, strict=True) if u), kind).reshape(-1, size))
-        turned, blocks = units @ _rotation(size), _blocks(size, least)
+        # Not a matrix product, whose last bits may depend on the other rows: all tasks must agree on the block that counts a pair.
+        turned, blocks = np.einsum("ij,jk->ik", units, _rotation(size)), _blocks(size, least)
         nodes, copies = table["node"].to_numpy()[usable], table["copies"].to_numpy()[usable]
         home, other = (np.flatnonzero(table[c].to_numpy(zero_copy_only=False)[usable]) for c in ("home", "other"))
         part, budget = blocks[block]
@@ -113,9 +114,9 @@ def _verify(least: float, kind: str):
                 others = other[some]
                 a, b = np.nonzero(near[:, some] & (units[own] @ units[others].T >= least))
                 a, b = own[a], others[b]
-                for earlier, share in blocks[:block]:
-                    new = ((turned[a, earlier] - turned[b, earlier]) ** 2).sum(1) > share
-                    a, b = a[new], b[new]
+                for number, (coordinates, share) in enumerate(blocks[: block + 1]):  # the first block where they are near counts them
+                    near = ((turned[a, coordinates] - turned[b, coordinates]) ** 2).sum(1) <= share
+                    a, b = a[near == (number == block)], b[near == (number == block)]
                 np.add.at(links, a, copies[b])
                 found.append((a, b))
         a, b = (np.concatenate([np.empty(0, np.int64), *(f[k] for f in found)]) for k in (0, 1))
