@@ -29,8 +29,8 @@ SAMPLE_ROWS = 6000
 EPOCHS = 6
 #: To set thresholds, log odds are counted in steps of this size, up to LIMIT either way.
 STEP, LIMIT = 1 / 128, 50
-#: A language with fewer documents of either label than this has the threshold of all languages together.
-LEAST_LABELLED = 10
+#: To each language's labelled documents, those of all languages are added with the weight of so many toxic ones.
+SHARED = 10
 
 # Frequent function words, which tell the language of a text.
 FUNCTION_WORDS = {
@@ -156,15 +156,15 @@ class WordFilters:
         self.bias -= rate * error.sum()
 
     def calibrate(self, language: np.ndarray, level: np.ndarray, label: np.ndarray, n: np.ndarray) -> None:
-        """For each language the threshold with fewest errors, in the middle of its range; else the common one.
+        """For each language the threshold with fewest errors, in the middle of its range.
 
-        ``n`` documents have this language, label and log odds of ``level`` steps.
+        ``n`` documents have this language, label and log odds of ``level``
+        steps. The fewer labels a language has, the more the documents of the
+        others decide.
         """
-        self.thresholds[:] = _threshold(level, label, n)
+        shared = SHARED / max(SHARED, n[label == 1].sum())
         for k in range(len(self.thresholds)):
-            own = language == k
-            if min(n[own & (label == 1)].sum(), n[own & (label == 0)].sum()) >= LEAST_LABELLED:
-                self.thresholds[k] = _threshold(level[own], label[own], n[own])
+            self.thresholds[k] = _threshold(level, label, n * ((language == k) + shared))
 
 
 def _threshold(level: np.ndarray, label: np.ndarray, n: np.ndarray) -> float:
@@ -174,7 +174,7 @@ def _threshold(level: np.ndarray, label: np.ndarray, n: np.ndarray) -> float:
     clean, toxic = (np.bincount(at, n * (label == y), len(levels)) for y in (0, 1))
     wrong = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
     ends = np.concatenate(([levels[0] - 1 / STEP], levels, [levels[-1] + 1 / STEP]))
-    best = np.flatnonzero(wrong == wrong.min())
+    best = np.flatnonzero(wrong <= wrong.min() + 1e-12 * n.sum())
     return float((ends[best[0]] + ends[best[-1] + 1]) / 2 * STEP)
 
 
