@@ -112,9 +112,23 @@ class Code:
         self.bits = np.array(bits, np.uint8)
 
 
-def decisions(code: Code, data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The outcome of each binary decision, its slot in each predictor's table, and each byte's first decision."""
+def continuation(data: np.ndarray) -> np.ndarray:
+    """What :func:`class_contexts` needs of the classes before a place: the last two frequent words, then the last three classes."""
+    recent, earlier = data[-3:], data[:-3]
+    frequent = earlier[(earlier >= FREQUENT) & (earlier < FREQUENT + FREQUENT_WORDS)]
+    return np.concatenate([frequent[-2:], recent])
+
+
+def decisions(
+    code: Code, data: np.ndarray, begins: np.ndarray, given: np.ndarray | None = None
+) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The outcome of each binary decision, its slot in each predictor's table, and each byte's first decision.
+
+    The first ``given`` bytes of a sequence are only context: nothing is decided there.
+    """
     count = code.lengths[data]
+    for i in np.flatnonzero(given) if given is not None else ():
+        count[begins[i] : begins[i] + given[i]] = 0
     first = np.cumsum(count) - count
     at = np.repeat(code.begin[data] - first, count) + np.arange(int(count.sum()))
     node, slots = code.nodes[at], []
@@ -123,9 +137,9 @@ def decisions(code: Code, data: np.ndarray, begins: np.ndarray) -> tuple[np.ndar
     return code.bits[at], slots, first
 
 
-def count_outcomes(code: Code, data: np.ndarray, begins: np.ndarray, into: np.ndarray) -> None:
+def count_outcomes(code: Code, into: np.ndarray, *sequences: np.ndarray) -> None:
     """Add the outcomes of all decisions to ``into``, of shape (predictors, slots, 2)."""
-    bits, slots, _ = decisions(code, data, begins)
+    bits, slots, _ = decisions(code, *sequences)
     for k, slot in enumerate(slots):
         into[k] += np.bincount(slot.astype(np.int64) * 2 + bits, minlength=2 * SLOTS).reshape(-1, 2)
 
@@ -161,9 +175,9 @@ class Mixer:
         level = np.clip((mixed + LIMIT) * (LEVELS / (2 * LIMIT)), 0, LEVELS - 1).astype(np.int32)
         return (gate.astype(np.int32) * LEVELS + level) * 2 + bits
 
-    def learn(self, data: np.ndarray, begins: np.ndarray, rate: float = 0.1) -> None:
+    def learn(self, *sequences: np.ndarray, rate: float = 0.1) -> None:
         """Predict sequences batch by batch, and correct the mixing after each."""
-        bits, slots, _ = decisions(self.code, data, begins)
+        bits, slots, _ = decisions(self.code, *sequences)
         odds, gate = self._inputs(slots)
         for i in range(0, len(bits), BATCH):
             own, g, y = [o[i : i + BATCH] for o in odds], gate[i : i + BATCH], bits[i : i + BATCH]
@@ -175,9 +189,9 @@ class Mixer:
                 self.pace[k] += step**2
                 self.weights[k] += rate * step / np.sqrt(self.pace[k])
 
-    def score(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """log10 of each sequence's probability."""
-        bits, slots, first = decisions(self.code, data, begins)
+    def score(self, data: np.ndarray, begins: np.ndarray, given: np.ndarray | None = None) -> np.ndarray:
+        """log10 of each sequence's probability, after what is given of it."""
+        bits, slots, first = decisions(self.code, data, begins, given)
         odds, gate = self._inputs(slots)
         found = self.log10[self._cell(self._mixed(odds, gate), gate, bits)]
         return np.add.reduceat(found, first[begins[:-1]], dtype=np.float64) if len(begins) > 1 else np.empty(0)

@@ -33,6 +33,7 @@ from snapmart.llm.mixing import (
     Code,
     Mixer,
     class_contexts,
+    continuation,
     count_outcomes,
     letter_contexts,
     symbols,
@@ -140,8 +141,8 @@ def _byte_counts(batches):
 def _outcome_counts(code: Code, read: Callable):
     def run(batches):
         total, any_data = np.zeros((PREDICTORS, SLOTS, 2), np.float32), False
-        for data, begins in read(batches):
-            count_outcomes(code, data, begins, total)
+        for sequences in read(batches):
+            count_outcomes(code, total, *sequences)
             any_data = True
         if any_data:
             blocks = total.reshape(-1, BLOCK_SLOTS * 2)
@@ -173,8 +174,8 @@ def train(code: Code, counted: DataFrame, count: Callable, mixed: DataFrame, mix
     def learn(batches):
         own = Mixer.__new__(Mixer)
         own.__dict__ |= shared.value.__dict__ | {k: getattr(shared.value, k).copy() for k in ("weights", "outcomes", "pace")}
-        for data, begins in mix(batches):
-            own.learn(data, begins)
+        for sequences in mix(batches):
+            own.learn(*sequences)
         n = own.outcomes.sum()
         if n:
             values = np.concatenate([own.weights.ravel() * n, own.outcomes.ravel(), [n]])
@@ -319,26 +320,36 @@ def _code(texts: pa.Table, told: pa.Table) -> pa.Table:
     return pa.table([texts["doc_id"], *(np.concatenate(c) for c in zip(*columns, strict=True)), pa.array(classes, pa.binary())], schema=CODED)
 
 
-def _some_classes(batches, with_rows: bool = False):
-    """Coded texts, a bounded number of words at a time; a very long text is cut, each part with a beginning of its own."""
+def _some_classes(batches, at_once: int = CLASSES_AT_ONCE):
+    """Coded texts, a bounded number of words at a time: classes, where each sequence begins, and how much of it is only context.
+
+    A very long text is cut, and each part begins with as much of the one before as its predictions need.
+    """
+    for _, *sequences in _with_rows(batches, at_once):
+        yield sequences
+
+
+def _with_rows(batches, at_once: int):
+    """As :func:`_some_classes`, with each sequence's row in its batch."""
     for batch in batches:
-        parts, rows, size = [], [], 0
+        parts, size = [], 0
         for row, text in enumerate(batch["classes"].to_pylist()):
-            for i in range(0, len(text), CLASSES_AT_ONCE):
-                part = text[i : i + CLASSES_AT_ONCE]
-                if size + len(part) > CLASSES_AT_ONCE:
-                    yield _joined(parts, rows, with_rows)
-                    parts, rows, size = [], [], 0
-                parts.append(part)
-                rows.append(row)
+            text, before = np.frombuffer(text, np.uint8), np.empty(0, np.uint8)
+            for i in range(0, len(text), at_once):
+                part = text[i : i + at_once]
+                if size + len(part) > at_once:
+                    yield _joined(parts)
+                    parts, size = [], 0
+                parts.append((row, np.concatenate([before, part]), len(before)))
                 size += len(part)
+                before = continuation(parts[-1][1])
         if parts:
-            yield _joined(parts, rows, with_rows)
+            yield _joined(parts)
 
 
-def _joined(parts: list[bytes], rows: list[int], with_rows: bool) -> tuple:
-    begins = np.cumsum([0, *map(len, parts)])
-    return np.frombuffer(b"".join(parts), np.uint8), begins, *([np.array(rows)] if with_rows else [])
+def _joined(parts: list[tuple[int, np.ndarray, int]]) -> tuple[np.ndarray, ...]:
+    rows, data, given = zip(*parts, strict=True)
+    return np.array(rows), np.concatenate(data), np.cumsum([0, *map(len, data)]), np.array(given)
 
 
 def _add_order(shared):
@@ -347,8 +358,8 @@ def _add_order(shared):
     def run(batches):
         for batch in batches:
             score = batch["within"].to_numpy().copy()
-            for data, begins, rows in _some_classes([batch], with_rows=True):
-                score += np.bincount(rows, shared.value.score(data, begins), len(score))
+            for rows, *sequences in _with_rows([batch], CLASSES_AT_ONCE):
+                score += np.bincount(rows, shared.value.score(*sequences), len(score))
             columns = {c: batch[c] for c in ("doc_id", "n_bytes", "n_tokens", "n_known", "log_counts")}
             yield pa.RecordBatch.from_pydict(columns | {"score": pa.array(score)})
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from snapmart.llm import chat, embeddings, mixing, quality, scoring, toxicity
 from snapmart.llm.embeddings import near_duplicate_vectors
-from snapmart.llm.packing import pack
+from snapmart.llm.packing import pack, token_ids
 from snapmart.llm.queries import document_log_probabilities, document_quality, document_toxicity
 from snapmart.llm.scoring import score_texts
 
@@ -105,7 +105,7 @@ def test_probabilities_of_all_continuations_add_up_to_one(contexts):
     data = np.random.default_rng(5).integers(0, 90, 5000).astype(np.uint8)
     begins = np.arange(0, 5001, 50)
     code, counts = mixing.Code(np.bincount(data, minlength=256), contexts), np.zeros((mixing.PREDICTORS, mixing.SLOTS, 2), np.float32)
-    mixing.count_outcomes(code, data, begins, counts)
+    mixing.count_outcomes(code, counts, data, begins)
     model = mixing.Mixer(code, counts)
     model.learn(data, begins)
     model.finish()
@@ -114,17 +114,17 @@ def test_probabilities_of_all_continuations_add_up_to_one(contexts):
     assert (10.0**scores).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_long_texts_are_scored_whole(monkeypatch):
-    monkeypatch.setattr(scoring, "CLASSES_AT_ONCE", 16)
+def test_long_texts_are_scored_whole():
     batch = pa.RecordBatch.from_pydict({"classes": [b"a" * 40, b"b", b"c" * 15, b"d" * 16]})
-    found = list(scoring._some_classes([batch], with_rows=True))
-    assert b"".join(data.tobytes() for data, _, _ in found) == b"a" * 40 + b"b" + b"c" * 15 + b"d" * 16
-    assert all(len(data) <= 16 and begins[-1] == len(data) for data, begins, _ in found)
-    assert [r for *_, rows in found for r in rows] == [0, 0, 0, 1, 2, 3]
+    found = [(data, begins, given) for data, begins, given in scoring._some_classes([batch], 16)]
+    new = [data[begins[i] + given[i] : begins[i + 1]] for data, begins, given in found for i in range(len(given))]
+    assert b"".join(d.tobytes() for d in new) == b"a" * 40 + b"b" + b"c" * 15 + b"d" * 16
+    assert all(begins[-1] == len(data) <= 16 + 5 for data, begins, _ in found)
+    assert [r for rows, *_ in scoring._with_rows([batch], 16) for r in rows] == [0, 0, 0, 1, 2, 3]
 
 
 def test_pieces_round_trip_to_the_tokenizer_ids(spark):
-    texts = ["Hello, wörld  \n\n x" * 400, None, "", "a<|endoftext|>b", " " * 3000, "a" * 5000, "日本語 🎉 \x00", "same", "same"]
+    texts = ["Hello, wörld  \n\n x" * 400, None, "", "a<|endoftext|>b", " " * 2_000_000 + "\n" * 70_000, "a" * 5000, "日本語 🎉 \x00", "same", "same"]
     docs = spark.createDataFrame([(min(i, 7), t, 1) for i, t in enumerate(texts)], "doc_id long, text string, start int")
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = pack(docs).collect()
@@ -159,6 +159,8 @@ def test_chat_windows_round_trip(spark):
     for r in sorted(windows.collect(), key=lambda r: (r.conv_id is None, r.conv_id or 0, r.window)):
         by[r.conv_id].append(r)
     assert max(len(w) for w in by.values()) > 3
+    tokens = [len(token_ids(r.text, os.environ["TOKENIZER_DIR"])) for own in by.values() for r in own if len(chat._TURN.findall(r.text)) > 2]
+    assert max(tokens) <= 400
     for conv_id, found in by.items():
         turns, learned = [], []
         for w in found:
@@ -205,3 +207,31 @@ def test_vectors_link_as_by_brute_force(spark, monkeypatch, cell_rows):
     assert sum(w[1] for w in want) > 600
     assert sorted(map(tuple, near_duplicate_vectors(table, 0.98).collect())) == want
     assert near_duplicate_vectors(table.limit(0), 0.98).count() == 0
+
+
+def test_links_at_the_edge_of_a_blocks_share_count_once(spark):
+    share = embeddings._blocks(16, 0.98)[0][1]
+    apart, rest = np.sqrt(share + 0.5 * embeddings.SLACK) / 2, 1 - (share + 0.5 * embeddings.SLACK) / 4
+    pair = np.zeros((2, 16))
+    pair[:, 0], pair[:, -1] = (apart, -apart), np.sqrt(rest)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(pair @ embeddings._rotation(16).T)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert sorted((r.vec_id, r.n_links) for r in near_duplicate_vectors(table, 0.98).collect()) == [(0, 1), (1, 1)]
+
+
+def test_a_text_scores_the_same_however_it_is_cut():
+    rng = np.random.default_rng(4)
+    texts = [rng.choice([0, 10, 12, 13, 30, 200], n, p=[0.3, 0.05, 0.1, 0.05, 0.3, 0.2]).astype(np.uint8) for n in (900, 1, 250, 40)]
+    code = mixing.Code(np.bincount(np.concatenate(texts), minlength=256), mixing.class_contexts)
+    batch = pa.record_batch({"classes": [t.tobytes() for t in texts]})
+
+    def scores(at_once):
+        total, out = np.zeros((mixing.PREDICTORS, mixing.SLOTS, 2), np.float32), np.zeros(len(texts))
+        for sequences in scoring._some_classes([batch], at_once):
+            mixing.count_outcomes(code, total, *sequences)
+        model = mixing.Mixer(code, total)
+        for rows, *sequences in scoring._with_rows([batch], at_once):
+            out += np.bincount(rows, model.score(*sequences), len(texts))
+        return out
+
+    assert scores(70) == pytest.approx(scores(10_000), rel=1e-5)
