@@ -29,29 +29,58 @@ KINDS = (*BASE_KINDS, "key", "endpoint")
 #: Characters between the beginnings of parts that may belong to one credential.
 SCOPE = 400
 
+#: Numbers that are added up apart when many of them are, and characters of a text that are cut off together.
+GROUP, BLOCK = 64, 4096
+
 SPAN = "struct<start:bigint,kind:int,end:bigint>"
 
 
+def _with_value(value: Column, use) -> Column:
+    """``use`` applied to a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before(numbers: Column, merge) -> Column:
+    """For each number of an array, those before it merged (added, say, or the greatest of them); 0 for the first.
+
+    An array that grows by one number at a time is copied at each step. So only
+    the results of whole groups grow this way; within its group, each number
+    goes through the few before it again.
+    """
+    zero = F.lit(0).cast("bigint")
+
+    def of(values: Column) -> Column:
+        numbers_of_groups = F.sequence(F.lit(0), F.floor(F.size(values) / GROUP).cast("int"))
+        groups = F.transform(numbers_of_groups, lambda g: F.aggregate(F.slice(values, g * GROUP + 1, GROUP), zero, merge))
+        grown = F.aggregate(groups, F.array(zero), lambda done, x: F.concat(done, F.array(merge(F.element_at(done, -1), x))))
+
+        def each(done: Column) -> Column:
+            return F.transform(
+                values, lambda x, i: F.aggregate(F.slice(values, i - i % GROUP + 1, i % GROUP), F.get(done, F.floor(i / GROUP).cast("int")), merge)
+            )
+
+        return _with_value(grown, each)
+
+    return _with_value(numbers, of)
+
+
 def _spans(text: Column, pattern: str, kind: str, least: int = 1, group: int = 0) -> Column:
     """All matches from left to right as ``SPAN`` structs; those with a shorter ``group`` are dropped."""
     regex = F.lit(pattern)
-    whole, between = F.regexp_extract_all(text, regex, F.lit(0)), F.split(text, pattern, -1)
-    lengths = F.arrays_zip(
-        F.transform(between, F.length).alias("before"),
-        F.transform(whole, F.length).alias("own"),
-        F.transform(F.regexp_extract_all(text, regex, F.lit(group)), F.length).alias("kept"),
-    )
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-
-    def step(state, x):
-        begin = state.at + x["before"]
-        end = begin + F.coalesce(x["own"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        found = F.when(x["kept"] >= least, F.concat(state.found, F.array(span))).otherwise(state.found)
-        return F.struct(end.alias("at"), found.alias("found"))
+    own = F.transform(F.regexp_extract_all(text, regex, F.lit(0)), lambda m: F.length(m).cast("bigint"))
+    kept = F.transform(F.regexp_extract_all(text, regex, F.lit(group)), F.length)
+    between = F.transform(F.split(text, pattern, -1), lambda t: F.length(t).cast("bigint"))
+    lengths = F.zip_with(between, own, lambda b, m: b + F.coalesce(m, F.lit(0)))  # up to the end of each match
+
+    def found(ends_before: Column) -> Column:
+        starts = F.zip_with(ends_before, between, lambda e, b: e + b)
+        matches = F.arrays_zip(starts.alias("start"), own.alias("own"), kept.alias("kept"))
+        matches = F.filter(matches, lambda m: m["kept"] >= least)
+        return F.transform(
+            matches, lambda m: F.struct(m["start"], F.lit(KINDS.index(kind)).alias("kind"), (m["start"] + m["own"]).alias("end"))
+        )
 
-    found = F.aggregate(lengths, start, step, lambda state: state.found)
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(text.rlike(pattern), _with_value(_before(lengths, lambda a, x: a + x), found)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _described(spans: Column) -> Column:
@@ -133,18 +162,28 @@ def span_report(found: DataFrame) -> DataFrame:
     )
 
 
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` of a text given as blocks of ``BLOCK`` characters."""
+    first, last = (F.floor(x / BLOCK).cast("int") for x in (start, end))
+    head = F.substring(F.get(blocks, first), (start % BLOCK + 1).cast("int"), F.least(end - start, F.lit(BLOCK)).cast("int"))
+    tail = F.coalesce(F.substring(F.get(blocks, last), F.lit(1), (end % BLOCK).cast("int")), F.lit(""))
+    longer = F.concat(head, F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""), tail)
+    return F.coalesce(F.when(first == last, head).otherwise(longer), F.lit(""))
+
+
 def redacted(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
     """``text`` with ``mark`` in place of each span, or of several that overlap."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
 
-    def step(state, s):
-        before = F.concat(state.out, F.substring(text, (state.at + 1).cast("int"), (s.start - state.at).cast("int")), F.lit(mark))
-        return F.struct(
-            F.greatest(state.at, s.end).alias("at"), F.when(s.start >= state.at, before).otherwise(state.out).alias("out")
-        )
+    def joined(spans: Column, blocks: Column) -> Column:
+        covered = _before(F.transform(spans, lambda s: s["end"]), lambda a, x: F.greatest(a, x))
+        apart = F.zip_with(spans, covered, lambda s, c: F.struct(c.alias("after"), s["start"].alias("start")))
+        end = F.struct(F.array_max(F.transform(spans, lambda s: s["end"])).alias("after"), F.length(text).cast("bigint").alias("start"))
+        apart = F.concat(F.filter(apart, lambda x: x["start"] >= x["after"]), F.array(end))
+        return F.array_join(F.transform(apart, lambda x: _between(blocks, x["after"], x["start"])), mark)
 
-    rest = lambda state: F.concat(state.out, F.substring(text, (state.at + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, step, rest)).otherwise(text)
+    # A place far inside a long text is found by counting characters from its beginning, so the text is cut only once.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _with_value(F.array_sort(spans), lambda s: _with_value(blocks, lambda b: joined(s, b)))).otherwise(text)
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
