@@ -3,225 +3,91 @@
 Each capture carries an order's full new state and the time it was taken
 (``extracted_at``). Captures may repeat and may arrive after later ones.
 
-The live orders are kept merge-on-read: a *base* version (``orders_live``,
-with a ``captured_at`` column recording the capture behind every row) and a
-*log* of small entries (``orders_log``), one per micro-batch, holding only
-the captures that batch made current. The current orders are the base
-overlaid with the log entries not yet folded into it, the newest capture
-winning. Every ``compact_every`` batches the log is folded into a new base
-version, so a batch never rewrites the whole table.
-
-Per micro-batch the job
-
-1. reduces the batch to the latest capture per order (a grouped ``max``
-   over a struct led by ``extracted_at``),
-2. picks out the current rows of the orders the batch touches (a semi
-   join against the batch's keys: the stored orders are scanned, and
-   shuffled only after that reduction) and keeps a capture only if it is
-   newer than the current row, so an older capture never replaces a newer
-   one and a repeat changes nothing,
-3. derives from those pairs the change of the cancelled-order count per
-   customer country (old row -1, new row +1), so the counts never need a
-   pass over all orders, and
-4. commits the batch's log entry (with its count delta), then a new counts
-   version, each tagged with the batch id.
-
-Spark's checkpoint tracks which files each batch read. If a batch runs
-again after a restart, every step already tagged with its batch id is
-skipped, so no capture is lost or applied twice; the delta is stored with
-the log entry, so the counts can be brought up to date even if the run
-stopped between the two commits. Folding the log into a new base version
-is itself a versioned write: a stop part way leaves the previous base and
-the log in place.
+Each micro-batch is merged into the stored orders, which keep the time of the
+capture behind every row, and the result is stored as their next snapshot,
+tagged with the batch's id. The cancelled orders per country are then counted
+from that snapshot and stored the same way. Spark's checkpoint tracks which
+files each batch read. If a batch runs again after a restart, whatever is
+already tagged with its id is left as it is, so no capture is lost or applied
+twice. A batch writes the whole table, so a large table wants large batches.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.operators.changes import latest_per_key
-from snapmart.plans.orders import CANCELLED, orders_per_country
+from snapmart.plans.orders import orders_per_country
 from snapmart.schemas import ORDER_COLUMNS, schema_of
 from snapmart.session import Staged, new_work_dir
 from snapmart.sources.snapshots import SnapshotStore, publish
 from snapmart.sources.tables import SourceTables
 
-ORDERS, LOG, COUNTS = "orders_live", "orders_log", "cancelled_counts"
+ORDERS, COUNTS = "orders_live", "cancelled_counts"
 KEY, TIME, SEEN = "order_number", "extracted_at", "captured_at"
-VALUES = [c for c in ORDER_COLUMNS if c != KEY]
+
+
+def with_captures(current: DataFrame, latest: DataFrame) -> DataFrame:
+    """The stored orders after the ``latest`` captures, one per order; the newer row of an order stays.
+
+    Only orders that were captured are compared. The others pass through, and
+    are not shuffled where the captures are few enough to broadcast.
+    """
+    keys = latest.select(KEY)
+    captured = current.join(keys, KEY, "left_semi").unionByName(latest)
+    return current.join(keys, KEY, "left_anti").unionByName(latest_per_key(captured, KEY, SEEN))
 
 
 @dataclass
 class CaptureStream:
-    """The live orders (base and log), the counts table and the stream's checkpoint."""
+    """The live orders, the table of counts and the stream's checkpoint."""
 
     store: SnapshotStore
     customers: DataFrame
     result_path: str | None = None
     result_format: str = "parquet"
-    compact_every: int = 20
 
     @property
     def checkpoint(self) -> str:
         return f"{self.store.root}/_checkpoint"
 
-    # -- setup ------------------------------------------------------------------------
     def initialise(self, orders: DataFrame) -> None:
         """Store the starting orders and their cancelled counts, unless already stored."""
         if self.store.current_version(ORDERS) is None:
-            live = orders.select(*ORDER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(SEEN))
-            self.store.create(ORDERS, live)
+            self.store.create(ORDERS, orders.select(*ORDER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(SEEN)))
         if self.store.current_version(COUNTS) is None:
             self.store.create(COUNTS, orders_per_country(self.orders(), self.customers))
             self._publish()
 
-    def _info(self, table: str, version: int | None = None) -> dict:
-        return self.store.commit_info(table, version)
-
-    def _publish(self) -> None:
-        if self.result_path:
-            publish(self.store.read(COUNTS), self.result_path, format=self.result_format)
-
-    # -- the current orders -------------------------------------------------------------
-    def pending_log(self) -> list[int]:
-        """Log entries not yet folded into the base version."""
-        return self.store.versions_after(LOG, int(self._info(ORDERS).get("log_through", 0)))
-
-    def view(self) -> DataFrame:
-        """Current orders with ``captured_at``: the base overlaid with pending log entries.
-
-        Only the orders named in the log are resolved (newest capture wins);
-        the rest of the base passes through an anti join, unshuffled when the
-        log's keys are few enough to broadcast.
-        """
-        base = self.store.read(ORDERS)
-        pending = self.pending_log()
-        if not pending:
-            return base
-        spark = self.store.spark
-        logged = spark.read.parquet(*[self.store.version_path(LOG, v) for v in pending])
-        keys = logged.select(KEY).distinct()
-        untouched = base.join(keys, KEY, "left_anti")
-        resolved = latest_per_key(base.join(keys, KEY, "left_semi").unionByName(logged), KEY, SEEN)
-        return untouched.unionByName(resolved)
-
     def orders(self) -> DataFrame:
-        return self.view().select(*ORDER_COLUMNS)
+        return self.store.read(ORDERS).select(*ORDER_COLUMNS)
 
     def counts(self) -> DataFrame:
         return self.store.read(COUNTS)
 
-    def _last_logged_batch(self) -> int:
-        last = self.store.current_version(LOG)
-        logged = int(self._info(LOG, last).get("batch_id", -1)) if last is not None else -1
-        return max(logged, int(self._info(ORDERS).get("batch_through", -1)))
-
-    # -- one micro-batch ----------------------------------------------------------------
-    def apply_batch(self, captures: DataFrame, batch_id: int) -> None:
-        spark = self.store.spark
-        if self._last_logged_batch() < batch_id:
-            self._log_batch(captures, batch_id)
-        if int(self._info(COUNTS).get("batch_id", -1)) < batch_id:
-            entry = self._info(LOG)
-            if int(entry.get("batch_id", -1)) != batch_id:
-                raise RuntimeError(f"log entry for batch {batch_id} is missing")
-            delta = spark.read.parquet(entry["delta_path"])
-            if delta.isEmpty():
-                # No count changed; the log entry already records the batch.
-                if len(self.pending_log()) >= self.compact_every:
-                    self.compact()
-                return
-            counts = self.store.read(COUNTS)
-            merged = (
-                counts.select("country", F.col("count").alias("_old"))
-                .join(delta, counts["country"].eqNullSafe(delta["country"]), "full_outer")
-                .select(
-                    F.coalesce(counts["country"], delta["country"]).alias("country"),
-                    (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0)))
-                    .cast("bigint")
-                    .alias("count"),
-                )
-                .where(F.col("count") > 0)
-            )
-            self.store.replace(COUNTS, merged, batch_id=batch_id)
-            self._publish()
-        else:  # run again after a stop, which may have come before the counts were published
-            self._publish()
-        if len(self.pending_log()) >= self.compact_every:
-            self.compact()
-
-    def _log_batch(self, captures: DataFrame, batch_id: int) -> None:
-        spark = self.store.spark
-        staged = Staged(spark, self.plan_batch(captures, self.view()), f"captures-{batch_id}")
-        try:
-            delta_path = f"{self.store.root}/_count_deltas/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
-            self.count_delta(staged.df).write.mode("errorifexists").parquet(delta_path)
-            entry = staged.df.select(
-                KEY, *[F.col(f"_new_{c}").alias(c) for c in VALUES], F.col(f"_new_{TIME}").alias(SEEN)
-            )
-            self.store.replace(LOG, entry, batch_id=batch_id, delta_path=delta_path)
-        finally:
-            staged.drop()
-
-    def plan_batch(self, captures: DataFrame, current: DataFrame) -> DataFrame:
-        """The batch's captures that become current, each with the row it replaces.
-
-        Columns: ``order_number``, ``_new_<column>`` for the capture (with
-        ``_new_extracted_at``) and ``_old_customer_number``, ``_old_status``
-        of the replaced row (NULL for a new order).
-        """
-        latest = latest_per_key(captures.select(*ORDER_COLUMNS, TIME), KEY, TIME)
-        touched = current.join(latest.select(KEY), KEY, "left_semi").select(
-            KEY,
-            F.col("customer_number").alias("_old_customer_number"),
-            F.col("status").alias("_old_status"),
-            F.col(SEEN).alias("_old_seen"),
-            F.lit(True).alias("_old_present"),
-        )
-        pairs = latest.select(KEY, *[F.col(c).alias(f"_new_{c}") for c in VALUES + [TIME]]).join(
-            touched, KEY, "left"
-        )
-        newer = F.col("_old_present").isNull() | F.col("_old_seen").isNull() | (
-            F.col(f"_new_{TIME}") > F.col("_old_seen")
-        )
-        return pairs.where(newer).drop("_old_seen", "_old_present")
+    def _publish(self) -> None:
+        if self.result_path:
+            publish(self.counts(), self.result_path, format=self.result_format)
 
-    def count_delta(self, pairs: DataFrame) -> DataFrame:
-        """Change of the cancelled count per country: the old row leaves, the new row joins."""
-        was = F.col("_old_status") == F.lit(CANCELLED)
-        now = F.col("_new_status") == F.lit(CANCELLED)
-        leaving = pairs.where(was).select(
-            F.col("_old_customer_number").alias("customer_number"), F.lit(-1).alias("_d")
-        )
-        joining = pairs.where(now).select(
-            F.col("_new_customer_number").alias("customer_number"), F.lit(1).alias("_d")
-        )
-        signed = leaving.unionByName(joining)
-        per_customer = signed.groupBy("customer_number").agg(F.sum("_d").alias("_d"))
-        return (
-            per_customer.join(self.customers.select("customer_number", "country"), "customer_number")
-            .groupBy("country")
-            .agg(F.sum("_d").cast("bigint").alias("_delta"))
-        )
+    def _has(self, table: str, batch_id: int) -> bool:
+        return self.store.commit_info(table).get("batch_id", -1) >= batch_id
 
-    def compact(self) -> None:
-        """Fold the pending log entries into a new base version."""
-        pending = self.pending_log()
-        if not pending:
-            return
-        last = pending[-1]
-        self.store.replace(
-            ORDERS,
-            self.view(),
-            log_through=last,
-            batch_through=int(self._info(LOG, last).get("batch_id", -1)),
-        )
+    def apply_batch(self, captures: DataFrame, batch_id: int) -> None:
+        """Bring orders, counts and the published table up to date with one micro-batch."""
+        if not self._has(ORDERS, batch_id):
+            named = captures.select(*ORDER_COLUMNS, F.col(TIME).alias(SEEN))
+            latest = Staged(self.store.spark, latest_per_key(named, KEY, SEEN), f"captures-{batch_id}")
+            try:
+                self.store.replace(ORDERS, with_captures(self.store.read(ORDERS), latest.df), batch_id=batch_id)
+            finally:
+                latest.drop()
+        if not self._has(COUNTS, batch_id):
+            self.store.replace(COUNTS, orders_per_country(self.orders(), self.customers), batch_id=batch_id)
+        self._publish()
 
-    # -- running ------------------------------------------------------------------------
     def run(self, captures_path: str, *, files_per_batch: int | None = None) -> None:
         """Process every capture file that ``captures_path`` names, then stop.
 
@@ -262,7 +128,6 @@ def order_updates_stream_upsert(spark: SparkSession, source_dir: str) -> DataFra
     """Orders after streaming in every capture of ``order_updates``."""
     cs = capture_stream(spark, source_dir)
     cs.run(_captures_of(source_dir))
-    cs.compact()
     return cs.orders()
 
 

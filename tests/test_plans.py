@@ -6,6 +6,7 @@ import re
 import pytest
 
 from snapmart.operators.changes import compare
+from snapmart.plans.captures import order_updates_latest
 from snapmart.plans import contacts, orders, revenue
 from snapmart.sources.tables import SourceTables
 
@@ -82,30 +83,30 @@ def test_change_detection_is_one_shuffle_of_both_sides(spark, sf_dir):
 
 def test_capture_batches_scan_the_orders_without_shuffling_them(spark, sf_dir, scratch):
     from snapmart.sources.snapshots import SnapshotStore
-    from snapmart.streaming.captures import ORDERS, CaptureStream
+    from snapmart.streaming.captures import ORDERS, SEEN, TIME, CaptureStream, with_captures
 
     t = SourceTables(spark, sf_dir)
     cs = CaptureStream(SnapshotStore(spark, scratch), t.shop_customers)
     cs.initialise(t.shop_orders)
-    pairs = cs.plan_batch(t.order_updates, cs.view())
-    for df in (pairs, cs.count_delta(pairs)):
-        df.collect()
-        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
-        assert any("BroadcastHashJoin" in line for line in lines)
-        for i, line in enumerate(lines):
-            if "Exchange hashpartitioning" not in line:
-                continue
-            depth = len(line) - len(line.lstrip(" :-+"))
-            subtree = []
-            for below in lines[i + 1:]:
-                if len(below) - len(below.lstrip(" :-+")) <= depth:
-                    break
-                subtree.append(below)
-            # A shuffle may carry stored orders only after the semi join has
-            # reduced them to the orders the batch touches.
-            scans = [j for j, b in enumerate(subtree) if ORDERS in b and "FileScan" in b]
-            for j in scans:
-                assert any("LeftSemi" in b for b in subtree[:j]), "\n".join(lines)
+    captures = order_updates_latest(spark, sf_dir).withColumnRenamed(TIME, SEEN)
+    df = with_captures(cs.store.read(ORDERS), captures)
+    df.collect()
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("BroadcastHashJoin" in line for line in lines)
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :-+"))
+        subtree = []
+        for below in lines[i + 1:]:
+            if len(below) - len(below.lstrip(" :-+")) <= depth:
+                break
+            subtree.append(below)
+        # A shuffle may carry stored orders only after the semi join has
+        # reduced them to the orders the batch touches.
+        scans = [j for j, b in enumerate(subtree) if ORDERS in b and "FileScan" in b]
+        for j in scans:
+            assert any("LeftSemi" in b for b in subtree[:j]), "\n".join(lines)
 
 
 def test_hot_product_partition_is_split_when_nothing_is_broadcast(spark, data_root):

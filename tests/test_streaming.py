@@ -2,7 +2,6 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -24,8 +23,7 @@ def _order(n, status, customer, ts=None):
     return row if ts is None else row + (ts,)
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 20])
-def test_stream_matches_batch_upsert_across_restarts(spark, scratch, compact_every):
+def test_stream_matches_batch_upsert_across_restarts(spark, scratch):
     # Orders and captures are made up for the test.
     customers = spark.createDataFrame(
         [(1, "Spain"), (2, "USA"), (3, None)], "customer_number bigint, country string"
@@ -43,7 +41,7 @@ def test_stream_matches_batch_upsert_across_restarts(spark, scratch, compact_eve
     ]
     cap_dir = os.path.join(scratch, "captures")
     store = SnapshotStore(spark, os.path.join(scratch, "store"))
-    cs = CaptureStream(store, customers, compact_every=compact_every)
+    cs = CaptureStream(store, customers)
     cs.initialise(start)
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, cap_schema).coalesce(1).write.parquet(os.path.join(cap_dir, f"part{i}"))
@@ -59,11 +57,7 @@ def test_stream_matches_batch_upsert_across_restarts(spark, scratch, compact_eve
     counts = sorted(map(tuple, cs.counts().collect()), key=repr)
     assert counts == sorted(map(tuple, orders_per_country(want, customers).collect()), key=repr)
     assert counts == sorted([("USA", 2)], key=repr)
-    if compact_every <= 2:
-        assert len(store.versions("orders_live")) > 1  # the log was folded into the base
-    cs.compact()
-    assert cs.pending_log() == []
-    assert sorted(map(tuple, cs.orders().collect())) == sorted(map(tuple, want.collect()))
+    assert [store.commit_info("orders_live", v).get("batch_id") for v in store.versions("orders_live")] == [None, 0, 1, 2, 3]
 
 
 capture = st.tuples(
@@ -89,7 +83,7 @@ def test_stream_result_ignores_arrival_order_and_batching(spark, rows, files, rn
     rnd.shuffle(caps)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cap_dir = os.path.join(root, "captures")
-    cs = CaptureStream(SnapshotStore(spark, os.path.join(root, "store")), customers, compact_every=2)
+    cs = CaptureStream(SnapshotStore(spark, os.path.join(root, "store")), customers)
     cs.initialise(start)
     chunk = -(-len(caps) // files)
     for i in range(files):
