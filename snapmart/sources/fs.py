@@ -66,6 +66,13 @@ def state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def changed_at(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Time of change (0 where the store keeps none) and size of the file or folder ``path`` itself."""
+    fs, jpath = _resolve(spark, path)
+    status = fs.getFileStatus(jpath)
+    return int(status.getModificationTime()), int(status.getLen())
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove ``path`` recursively. Callers only pass folders they created."""
     fs, jpath = _resolve(spark, path)

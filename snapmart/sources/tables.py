@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapmart.schemas import SOURCE_TABLES, schema_of
+from snapmart.sources import fs
+
+
+#: When the tables were last changed whose schema was found right; an unchanged one is not checked again.
+_CHECKED: dict[str, tuple[int, int]] = {}
 
 
 class SchemaMismatch(ValueError):
@@ -32,7 +37,8 @@ def read_source(spark: SparkSession, source_dir: str, name: str, *, verify: bool
     """Read source table ``name`` from ``source_dir``.
 
     The stored schema must equal the declared one, so a renamed or missing
-    column raises :class:`SchemaMismatch` instead of reading as NULL. Without
+    column raises :class:`SchemaMismatch` instead of reading as NULL. That is
+    checked once, and again when the table has changed. Without
     ``verify`` the declared schema is imposed unchecked, which spares reading
     a file footer.
     Column pruning and filter pushdown reach the Parquet scan either way.
@@ -41,7 +47,10 @@ def read_source(spark: SparkSession, source_dir: str, name: str, *, verify: bool
     if name not in SOURCE_TABLES:
         return spark.read.parquet(path)
     if verify:
-        return check_schema(spark.read.parquet(path), schema_of(name), name)
+        changed = fs.changed_at(spark, path)
+        if not changed[0] or _CHECKED.get(path) != changed:
+            check_schema(spark.read.parquet(path), schema_of(name), name)
+            _CHECKED[path] = changed
     return spark.read.schema(schema_of(name)).parquet(path)
 
 
