@@ -13,18 +13,22 @@ from snapmart.sources.tables import SourceTables
 MONEY = "decimal(31,2)"
 
 
+def order_amounts(lines: DataFrame) -> DataFrame:
+    """The amount of each order that has lines: ``order_number`` and ``_sum``, null if no line has an amount."""
+    distinct = distinct_lines(lines.select("order_number", "product_code", "quantity_ordered", "price_each"))
+    return distinct.groupBy("order_number").agg(F.sum(line_amount("quantity_ordered", "price_each")).alias("_sum"))
+
+
 def open_orders(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders that a customer's payments, settling the oldest first, do not cover in full.
 
     Running totals are made from daily ones, so that a customer with a large
     share of all orders is split by day.
     """
-    amounts = distinct_lines(lines.select("order_number", "product_code", "quantity_ordered", "price_each"))
-    amounts = amounts.groupBy("order_number").agg(F.sum(line_amount("quantity_ordered", "price_each")).alias("_sum"))
     counted = (
         orders.where(~F.col("status").eqNullSafe(F.lit(CANCELLED)))
         .select("order_number", "customer_number", "order_date")
-        .join(amounts, "order_number", "left")
+        .join(order_amounts(lines), "order_number", "left")
         .withColumn("order_amount", F.coalesce("_sum", F.lit(0)).cast(MONEY))
         .drop("_sum")
     )
