@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,31 +66,27 @@ def publish(
     readers filtering on those columns skip the rest. Returns the table read
     back from ``path``.
 
-    A table of plain files is written beside ``path`` and read back before it
-    takes the place of the earlier one, which stays in a folder named
-    ``<path>.before-<id>``; a failed publish leaves it in place. Formats with
-    transactions replace their table themselves.
+    A table of plain files is stored as the next version of a snapshot at
+    ``path``, and one small file makes it current once it reads back. Readers
+    call :func:`read_published`, which finds a whole table at every moment; a
+    failed or stopped publish leaves the earlier one current. Earlier versions
+    stay, for you to keep or remove. Formats with transactions replace their
+    table themselves.
     """
     spark, path = df.sparkSession, path.rstrip("/")
-    writer = df.write.format(format).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     if format in TRANSACTIONAL:
-        writer.save(path)
+        writer = df.write.format(format).mode("overwrite")
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
         return spark.read.format(format).load(path)
-    mark = uuid.uuid4().hex[:12]
-    writer.save(f"{path}.new-{mark}")
-    spark.read.format(format).load(f"{path}.new-{mark}").count()
-    earlier = fs.exists(spark, path)
-    if earlier:
-        fs.rename(spark, path, f"{path}.before-{mark}")
-    try:
-        fs.rename(spark, f"{path}.new-{mark}", path)
-    except Exception:
-        if earlier:
-            fs.rename(spark, f"{path}.before-{mark}", path)
-        raise
-    return spark.read.format(format).load(path)
+    root, name = path.rsplit("/", 1)
+    SnapshotStore(spark, root).replace(name, df, format=format, partition_by=partition_by)
+    return read_published(spark, path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table of plain files last published at ``path``."""
+    root, name = path.rstrip("/").rsplit("/", 1)
+    return SnapshotStore(spark, root).read(name)
 
 
 class SnapshotStore:
@@ -159,20 +154,31 @@ class SnapshotStore:
         version = version if version is not None else self.current_version(table)
         if version is None:
             raise NoSnapshot(table)
-        return self.spark.read.parquet(self.version_path(table, version))
+        format = self.commit_info(table, version).get("format", "parquet")
+        return self.spark.read.format(format).load(self.version_path(table, version))
 
     # -- write ------------------------------------------------------------------
-    def _write_version(self, table: str, df: DataFrame, extra: dict | None, expected_rows: int | None) -> int:
+    def _write_version(
+        self,
+        table: str,
+        df: DataFrame,
+        extra: dict | None,
+        expected_rows: int | None,
+        format: str = "parquet",
+        partition_by: list[str] | None = None,
+    ) -> int:
         """Write the next version; it becomes current only if it holds the expected rows."""
         version = (self._version_numbers(table) or [0])[-1] + 1
         path = self.version_path(table, version)
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        df.write.format(format).mode("errorifexists").partitionBy(*partition_by or ()).save(path)
+        rows = self.spark.read.format(format).load(path).count()
         if expected_rows is not None and rows != expected_rows:
             raise IOError(f"{table} v{version}: stored {rows} rows, expected {expected_rows}")
-        info = {"version": version, "rows": rows}
+        info = {"version": version, "rows": rows, "format": format}
         info.update(extra or {})
-        fs.write_text(self.spark, f"{path}/{MARKER}", json.dumps(info, sort_keys=True))
+        # Written under another name first, so that no reader finds half a marker.
+        fs.write_text(self.spark, f"{path}/{MARKER}.new", json.dumps(info, sort_keys=True))
+        fs.rename(self.spark, f"{path}/{MARKER}.new", f"{path}/{MARKER}")
         return version
 
     def create(self, table: str, df: DataFrame, *, expected_rows: int | None = None) -> int:
@@ -182,13 +188,22 @@ class SnapshotStore:
         extra = {"expected_rows": expected_rows} if expected_rows is not None else None
         return self._write_version(table, df, extra, expected_rows)
 
-    def replace(self, table: str, df: DataFrame, *, expected_rows: int | None = None, **extra) -> int:
+    def replace(
+        self,
+        table: str,
+        df: DataFrame,
+        *,
+        expected_rows: int | None = None,
+        format: str = "parquet",
+        partition_by: list[str] | None = None,
+        **extra,
+    ) -> int:
         """Store ``df`` as the next version of ``table`` and make it current.
 
         ``df`` may read the current version: the new files go to a fresh
         folder and the switch is the marker written after the write.
         """
-        return self._write_version(table, df, extra or None, expected_rows)
+        return self._write_version(table, df, extra or None, expected_rows, format, partition_by)
 
     # -- inspection -----------------------------------------------------------
     def manifest(self, tables: list[str] | None = None) -> DataFrame:

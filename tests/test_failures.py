@@ -11,7 +11,7 @@ from snapmart.plans.captures import order_updates_batch_upsert
 from snapmart.plans.orders import cancelled_orders
 from snapmart.sources import fs
 from snapmart.sources.ingest import ingest
-from snapmart.sources.snapshots import SnapshotStore, publish
+from snapmart.sources.snapshots import SnapshotStore, publish, read_published
 from snapmart.sources.tables import SchemaMismatch
 from snapmart.streaming.captures import capture_stream, order_updates_stream_upsert
 
@@ -51,7 +51,7 @@ def test_replayed_batch_publishes_counts_that_a_stop_left_unpublished(spark, sou
         m.setattr(stream.__class__, "_publish", lambda self: None)
         stream.apply_batch(captures, 0)
     stream.apply_batch(captures, 0)
-    assert _rows(spark.read.parquet(stream.result_path)) == _rows(stream.counts())
+    assert _rows(read_published(spark, stream.result_path)) == _rows(stream.counts())
 
 
 def test_version_that_fails_its_row_check_never_becomes_current(spark, scratch):
@@ -77,10 +77,25 @@ def test_failed_publish_keeps_the_earlier_table(spark, scratch):
     publish(spark.range(3), path)
     with pytest.raises(Exception, match="too bad"):
         publish(spark.range(3).select(F.raise_error(F.lit("too bad")).cast("long").alias("id")), path)
-    assert spark.read.parquet(path).count() == 3
+    assert read_published(spark, path).count() == 3
     assert publish(spark.range(5), path).count() == 5
 
 
+@pytest.mark.parametrize("step", ["write_text", "rename"])
+def test_publish_stopped_between_two_steps_leaves_a_whole_table(spark, scratch, monkeypatch, step):
+    def stop(*_):
+        assert read_published(spark, path).count() == 3  # so does a reader at this moment
+        raise KeyboardInterrupt
+
+    path = f"{scratch}/result"
+    publish(spark.range(3), path)
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(fs, step, stop)
+        publish(spark.range(5), path)
+    assert read_published(spark, path).count() == 3
+    assert publish(spark.range(7), path).count() == 7
+
+
 def test_extract_is_refused_if_a_source_changes_meanwhile(spark, sources, scratch, monkeypatch):
     def ingest_and_change(store, tables):
         ingest(store, tables)

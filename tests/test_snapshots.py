@@ -119,7 +119,7 @@ def test_publish_partitioned(spark, scratch):
     path = os.path.join(scratch, "by_status")
     rows = [(1, "Shipped"), (2, "Cancelled"), (3, "Shipped"), (4, None)]
     back = publish(spark.createDataFrame(rows, "k int, status string"), path, partition_by=["status"])
-    assert sorted(n for n in os.listdir(path) if n.startswith("status=")) == sorted(
+    assert sorted(n for n in os.listdir(f"{path}/v000001") if n.startswith("status=")) == sorted(
         ["status=Cancelled", "status=Shipped", "status=__HIVE_DEFAULT_PARTITION__"]
     )
     assert sorted((r.k, r.status) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
