@@ -11,7 +11,7 @@ from snapmart.llm.queries import LEAST_QUALITY, MAX_DISTANCE, SHINGLE_WORDS, rea
 from snapmart.llm.sampling import fold
 from snapmart.llm.secrets import without_secrets
 from snapmart.llm.simhash import one_of_each
-from snapmart.session import Staged
+from snapmart.session import Staged, temporary_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ WRITTEN_BY = {"packing": ("length",)}
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``; each result is written before the next stage reads it.
+    """Apply all stages to the documents in ``folder``; each result is written before the next stage reads it, and dropped when that has written its own.
 
     The sequences are written partitioned by length, so a condition on
     ``length`` reads only those.
@@ -59,7 +59,12 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     Tables without rows pass through every stage. How a stage treats nulls
     and repeated rows is told by the operator that it calls.
     """
-    docs = read(spark, folder, "documents")
+    docs, last = read(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = Staged(spark, stage(spark, docs, folder), name.replace(" ", "-"), WRITTEN_BY.get(name, ())).df
+        with temporary_tables() as kept:
+            kept.append(Staged(spark, stage(spark, docs, folder), name.replace(" ", "-"), WRITTEN_BY.get(name, ())))
+        if last:
+            last.drop()
+        last = kept[0]
+        docs = last.df
     return docs
