@@ -56,14 +56,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from snapmart.session import tune
+    from snapmart.session import temporary_tables, tune
 
     spark = tune(SparkSession.builder.appName(f"snapmart {args.job}").getOrCreate())
-    result = jobs[args.job](spark, args.source_dir)
-    if args.out:
-        result.write.format(args.format).mode("errorifexists").save(args.out)
-    else:
-        result.show(20, truncate=60)
+    with temporary_tables():
+        result = jobs[args.job](spark, args.source_dir)
+        if args.out:
+            result.write.format(args.format).mode("errorifexists").save(args.out)
+        else:
+            result.show(20, truncate=60)
     return 0
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,9 +69,12 @@ class Staged:
     actions reuse one computation, and so that a lost executor costs only
     the re-read of a file, not a recomputation. ``drop()`` removes the folder,
     which this object created itself. With ``by``, rows that differ in these
-    columns are in different folders.
+    columns are in different folders. :func:`temporary_tables` drops those that
+    nobody else does.
     """
 
+    stored: ClassVar[list[Staged]] = []
+
     def __init__(self, spark: SparkSession, df: DataFrame, label: str, by: tuple[str, ...] = ()):
         from snapmart.sources import fs
 
@@ -78,6 +84,22 @@ class Staged:
         # The types of columns in folder names would be guessed, and they would come last.
         self.df = spark.read.schema(df.schema).parquet(self.path).select(*df.columns) if by else spark.read.parquet(self.path)
         self._fs = fs
+        self.stored.append(self)
 
     def drop(self) -> None:
+        self.stored.remove(self)
         self._fs.delete(self._spark, self.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[list[Staged]]:
+    """Drop the tables staged inside the block at its end, but for those it adds to the list that it gets.
+
+    A job's result may still read its staged tables, so write it inside the block.
+    """
+    before, kept = list(Staged.stored), []
+    try:
+        yield kept
+    finally:
+        for table in [t for t in Staged.stored if t not in before and t not in kept]:
+            table.drop()

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from snapmart.operators.merge import EmptySource, merge_snapshot
 from snapmart.schemas import SOURCE_TABLES
 from snapmart.sources.ingest import ingest, parquet_tables
+from snapmart.session import Staged, temporary_tables
+from snapmart.sources import fs
 from snapmart.sources.snapshots import SnapshotExists, SnapshotStore, publish, write_new
 from snapmart.sources.tables import SchemaMismatch, read_source
 
@@ -138,3 +140,12 @@ def test_version_scanning_skips_uncommitted_folders(spark, scratch):
     assert store.versions_after("t", 1) == [2, 4]
     assert store.versions_after("t", 4) == []
     assert store.replace("t", df) == 6
+
+
+def test_staged_tables_are_dropped_unless_kept(spark):
+    outside = Staged(spark, spark.range(2), "outside")
+    with temporary_tables() as kept:
+        inside = Staged(spark, outside.df, "inside")
+        kept.append(Staged(spark, inside.df, "kept"))
+    assert not fs.exists(spark, inside.path)
+    assert outside.df.count() == kept[0].df.count() == 2
