@@ -4,7 +4,7 @@
     python -m snapmart --list
 
 A job is named ``<module>.<function>`` within ``snapmart.plans`` (or
-``streaming.<function>`` for the capture stream). Without ``--out`` the
+``streaming.<function>`` for a job that reads a stream). Without ``--out`` the
 first rows are printed; with it the result is written in ``--format``.
 """
 
@@ -16,12 +16,12 @@ import inspect
 import pkgutil
 import sys
 
-from snapmart import plans
+from snapmart import plans, streaming
 
 def _jobs() -> dict[str, object]:
     found = {}
     modules = [(f"snapmart.plans.{m.name}", m.name) for m in pkgutil.iter_modules(plans.__path__)]
-    modules.append(("snapmart.streaming.captures", "streaming"))
+    modules += [(f"snapmart.streaming.{m.name}", "streaming") for m in pkgutil.iter_modules(streaming.__path__)]
     for path, short in modules:
         mod = importlib.import_module(path)
         for name, fn in inspect.getmembers(mod, inspect.isfunction):

@@ -119,7 +119,7 @@ def capture_stream(spark: SparkSession, source_dir: str, root: str | None = None
     return cs
 
 
-def _captures_of(source_dir: str) -> str:
+def captures_of(source_dir: str) -> str:
     """A pattern for the table ``order_updates``, be it one file or a folder of them."""
     return f"{source_dir.rstrip('/')}/order_updates.parque[t]"
 
@@ -127,12 +127,12 @@ def _captures_of(source_dir: str) -> str:
 def order_updates_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders after streaming in every capture of ``order_updates``."""
     cs = capture_stream(spark, source_dir)
-    cs.run(_captures_of(source_dir))
+    cs.run(captures_of(source_dir))
     return cs.orders()
 
 
 def cancelled_by_country_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancelled orders per country, kept current while captures stream in."""
     cs = capture_stream(spark, source_dir)
-    cs.run(_captures_of(source_dir))
+    cs.run(captures_of(source_dir))
     return cs.counts()

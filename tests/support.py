@@ -20,6 +20,8 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
