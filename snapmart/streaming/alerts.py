@@ -18,7 +18,7 @@ from snapmart.plans.orders import CANCELLED
 from snapmart.schemas import schema_of
 from snapmart.session import Staged, new_work_dir
 from snapmart.sources.snapshots import SnapshotStore
-from snapmart.streaming.captures import captures_of
+from snapmart.streaming.captures import files_of
 
 DEADLINES = "order_deadlines"
 DEADLINE_COLUMNS = "order_number bigint, customer_number bigint, required_date date, alert_time timestamp_ntz, seen_at timestamp_ntz"
@@ -97,7 +97,7 @@ class OverdueAlerts:
 def overdue_orders_alert(spark: SparkSession, source_dir: str) -> DataFrame:
     """One alert for each order not shipped by its required date, from ``order_updates`` read as a stream."""
     alerts = OverdueAlerts(SnapshotStore(spark, new_work_dir(spark, "alerts")))
-    alerts.run(captures_of(source_dir))
+    alerts.run(files_of(source_dir, "order_updates"))
     return alerts.alerts()
 
 

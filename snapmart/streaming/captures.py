@@ -119,20 +119,20 @@ def capture_stream(spark: SparkSession, source_dir: str, root: str | None = None
     return cs
 
 
-def captures_of(source_dir: str) -> str:
-    """A pattern for the table ``order_updates``, be it one file or a folder of them."""
-    return f"{source_dir.rstrip('/')}/order_updates.parque[t]"
+def files_of(source_dir: str, table: str) -> str:
+    """A pattern for a stored table that a stream can read, be it one file or a folder of them."""
+    return f"{source_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def order_updates_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders after streaming in every capture of ``order_updates``."""
     cs = capture_stream(spark, source_dir)
-    cs.run(captures_of(source_dir))
+    cs.run(files_of(source_dir, "order_updates"))
     return cs.orders()
 
 
 def cancelled_by_country_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancelled orders per country, kept current while captures stream in."""
     cs = capture_stream(spark, source_dir)
-    cs.run(captures_of(source_dir))
+    cs.run(files_of(source_dir, "order_updates"))
     return cs.counts()

@@ -5,12 +5,13 @@ import os
 import pytest
 
 from snapmart.plans import baskets, captures, changes, checks, contacts, duplicates, end_to_end, history, key_ranges, orders, payments, related, restatement, revenue, revenue_updates, snapshots, teams
-from snapmart.streaming import alerts
+from snapmart.streaming import alerts, sessions
 from snapmart.streaming import captures as streaming
 from tests.support import duck, rows_of, sql_rows
 
 CASES = {
     "overdue_orders_alert": (alerts.overdue_orders_alert, alerts.OVERDUE_ORDERS_SQL),
+    "event_sessions": (sessions.event_sessions, sessions.EVENT_SESSIONS_SQL),
     "frequent_baskets": (baskets.frequent_baskets, baskets.FREQUENT_BASKETS_SQL),
     "changed_key_ranges": (key_ranges.changed_key_ranges, key_ranges.CHANGED_KEY_RANGES_SQL),
     "latest_order_before_payment": (payments.latest_order_before_payment, payments.LATEST_ORDER_BEFORE_PAYMENT_SQL),
