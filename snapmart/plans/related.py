@@ -12,14 +12,16 @@ from snapmart.sources.tables import SourceTables
 def bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame, keep: int = 5) -> DataFrame:
     """For each product the ``keep`` others that most of ``orders`` hold with it, ties by code.
 
-    Pairs are counted before any ranking, so a best-selling product costs its
+    Pairs are counted once for both directions and before any ranking, so a best-selling product costs its
     ranking one row for each other product.
     """
     items = lines.select("order_number", "product_code").join(orders.select("order_number"), "order_number", "left_semi")
     items = items.distinct().join(products.select("product_code"), "product_code", "left_semi")
     others = items.select("order_number", F.col("product_code").alias("related_product_code"))
-    pairs = items.join(others, "order_number").where("product_code != related_product_code")
+    pairs = items.join(others, "order_number").where("product_code < related_product_code")
     pairs = pairs.groupBy("product_code", "related_product_code").agg(F.count("*").alias("orders_together"))
+    mirrored = pairs.select(F.col("related_product_code").alias("product_code"), F.col("product_code").alias("related_product_code"), "orders_together")
+    pairs = pairs.unionByName(mirrored)
     best = Window.partitionBy("product_code").orderBy(F.col("orders_together").desc(), "related_product_code")
     return pairs.withColumn("position", F.row_number().over(best)).where(F.col("position") <= keep)
 
