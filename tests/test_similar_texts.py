@@ -29,3 +29,16 @@ def test_all_similar_pairs_are_found(spark, monkeypatch):
                 want.add((a, b, similarity))
     assert found == want
     assert sum(len(pieces(a)) > 40 for a, *_ in want) > 5 < sum(len(pieces(a)) < 30 for a, *_ in want)
+
+
+def test_texts_that_only_share_rare_pieces_are_not_stored_as_pairs(spark, monkeypatch):
+    stored = []
+    possible = similar.possible_pairs
+    monkeypatch.setattr(similar, "possible_pairs", lambda *args: stored.append(possible(*args)) or stored[-1])
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = ["7391 " + "".join(rng.choices(letters, k=35)) for _ in range(400)]
+    texts.append(texts[0] + "x")
+    _, pairs = similar_texts(spark.createDataFrame([(t,) for t in texts], "text string"), 0.8)
+    assert pairs.count() == 1
+    assert stored[0].count() < 10
