@@ -20,6 +20,8 @@ from snapmart.sources.tables import SourceTables
 CANCELLED, SHIPPED = "Cancelled", "Shipped"
 # The order year of the shipped-revenue report.
 REPORT_YEAR = 2005
+# So many order lines fit into one task's memory with room to spare.
+LINES_PER_TASK = 500_000
 
 
 def with_status(orders: DataFrame, status: str) -> DataFrame:
@@ -42,6 +44,16 @@ def year_bounds(year: int) -> tuple[dt.date, dt.date]:
     return dt.date(year, 1, 1), dt.date(year, 12, 31)
 
 
+def in_small_parts(lines: DataFrame) -> DataFrame:
+    """Order lines dealt out by order, so that a task gets about ``LINES_PER_TASK`` of them however many there are.
+
+    Adaptive execution merges partitions up to a number of compressed bytes. Order lines compress so well that
+    millions of them would meet in one task. The lines of an order stay together for joins and distinct lines.
+    """
+    parts = -(-lines.count() // LINES_PER_TASK)
+    return lines.repartition(parts, "order_number") if parts > 1 else lines
+
+
 def distinct_lines(lines: DataFrame, order_columns: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Order lines with exact repeats once.
 
@@ -100,7 +112,7 @@ def cancelled_line_measures(orders: DataFrame, customers: DataFrame, lines: Data
     cancelled = with_status(orders, CANCELLED).select("order_number", "customer_number")
     # Join first: only the lines of cancelled orders reach the de-duplication.
     kept = distinct_lines(
-        lines.select("order_number", "product_code", "quantity_ordered").join(cancelled, "order_number"),
+        in_small_parts(lines.select("order_number", "product_code", "quantity_ordered")).join(cancelled, "order_number"),
         ("customer_number",),
     )
     aggs = {

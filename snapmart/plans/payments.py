@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.amounts import line_amount
 from snapmart.operators.asof import with_latest
-from snapmart.plans.orders import CANCELLED, distinct_lines
+from snapmart.plans.orders import CANCELLED, distinct_lines, in_small_parts
 from snapmart.sources.tables import SourceTables
 
 MONEY = "decimal(31,2)"
@@ -15,7 +15,7 @@ MONEY = "decimal(31,2)"
 
 def order_amounts(lines: DataFrame) -> DataFrame:
     """The amount of each order that has lines: ``order_number`` and ``_sum``, null if no line has an amount."""
-    distinct = distinct_lines(lines.select("order_number", "product_code", "quantity_ordered", "price_each"))
+    distinct = distinct_lines(in_small_parts(lines.select("order_number", "product_code", "quantity_ordered", "price_each")))
     return distinct.groupBy("order_number").agg(F.sum(line_amount("quantity_ordered", "price_each")).alias("_sum"))
 
 

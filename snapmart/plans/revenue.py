@@ -21,6 +21,7 @@ from snapmart.plans.orders import (
     REPORT_YEAR,
     SHIPPED,
     distinct_lines,
+    in_small_parts,
     placed_between,
     ranked,
     with_status,
@@ -49,7 +50,7 @@ def catalog_line_totals(
     """
     cols = list(order_columns)
     o = orders.select("order_number", *cols)
-    l = lines.select("order_number", "product_code", "quantity_ordered", "price_each")
+    l = in_small_parts(lines.select("order_number", "product_code", "quantity_ordered", "price_each"))
     kept = distinct_lines(l.join(o, "order_number"), cols)
     catalog = products.select("product_code", "product_line")
     # Sum per product first (combined before the shuffle, so a product on a
@@ -125,7 +126,7 @@ def _totals(spark: SparkSession, source_dir: str, orders_filter=None, order_colu
 def order_line_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct order line's exact amount, quantity x unit price."""
     lines = SourceTables(spark, source_dir).order_details
-    kept = distinct_lines(lines.select("order_number", "product_code", "quantity_ordered", "price_each"))
+    kept = distinct_lines(in_small_parts(lines.select("order_number", "product_code", "quantity_ordered", "price_each")))
     return kept.select(
         "order_number", "product_code", line_amount("quantity_ordered", "price_each").alias("amount")
     )

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapmart.plans import captures, changes, orders, revenue
 from tests.support import duck, rows_of, sql_rows
@@ -50,3 +51,32 @@ def test_shuffled_plan_matches_sql(spark, no_broadcast, sf_dir, name):
     want_cols, want = sql_rows(duck(sf_dir), sql)
     assert cols == want_cols
     assert got == want
+
+
+def most_lines_in_a_partition(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_lines_are_dealt_out_by_order_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 500)
+    lines = spark.range(20_000).selectExpr("id div 4 AS order_number", "concat('P', id % 7) AS product_code")
+    dealt = orders.in_small_parts(lines)
+    assert most_lines_in_a_partition(dealt) < 1000
+    assert dealt.select("order_number", F.spark_partition_id()).distinct().count() == 5000
+    assert sorted(dealt.collect()) == sorted(lines.collect())
+
+
+SMALL_PARTS = {
+    "revenue_all_orders": (revenue.revenue_by_product_line_all_orders, revenue.REVENUE_BY_PRODUCT_LINE_ALL_ORDERS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SMALL_PARTS))
+def test_joins_keep_the_small_parts(spark, no_broadcast, sf_dir, monkeypatch, name):
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 3000)
+    job, sql = SMALL_PARTS[name]
+    df = job(spark, sf_dir)
+    cols, got = rows_of(df)
+    want_cols, want = sql_rows(duck(sf_dir), sql)
+    assert (cols, got) == (want_cols, want)
+    assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
