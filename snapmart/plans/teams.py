@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.amounts import line_amount
-from snapmart.plans.orders import SHIPPED, distinct_lines, with_status
+from snapmart.plans.orders import SHIPPED, distinct_lines, in_small_parts, with_status
 from snapmart.session import Staged
 from snapmart.sources.tables import SourceTables
 
@@ -16,7 +16,7 @@ MONEY = "decimal(31,2)"
 def sales_by_representative(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact sum of shipped order lines per sales representative of the customer."""
     shipped = with_status(orders, SHIPPED).select("order_number", "customer_number")
-    lines = lines.select("order_number", "product_code", "quantity_ordered", "price_each")
+    lines = in_small_parts(lines.select("order_number", "product_code", "quantity_ordered", "price_each"))
     kept = distinct_lines(lines.join(shipped, "order_number"), ("customer_number",))
     per_customer = kept.groupBy("customer_number").agg(F.sum(line_amount("quantity_ordered", "price_each")).alias("_sum"))
     served = customers.select("customer_number", F.col("sales_rep_employee_number").alias("employee_number"))

@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart.plans import captures, changes, orders, revenue
+from snapmart.plans import captures, changes, orders, related, revenue, teams
+from snapmart.sources.tables import SourceTables
 from tests.support import duck, rows_of, sql_rows
 
 CASES = {
@@ -66,9 +67,21 @@ def test_lines_are_dealt_out_by_order_in_small_parts(spark, monkeypatch):
     assert sorted(dealt.collect()) == sorted(lines.collect())
 
 
+def sales_by_representative(spark, source_dir):
+    t = SourceTables(spark, source_dir)
+    return teams.sales_by_representative(t.shop_orders, t.order_details, t.shop_customers)
+
+
+SALES_BY_REPRESENTATIVE_SQL = """
+SELECT sales_rep_employee_number AS employee_number, CAST(sum(quantity_ordered * price_each) AS DECIMAL(31,2)) AS own_sales
+FROM (SELECT DISTINCT * FROM order_details) JOIN shop_orders USING (order_number) JOIN shop_customers USING (customer_number)
+WHERE status = 'Shipped' GROUP BY ALL
+"""
+
 SMALL_PARTS = {
     "revenue_all_orders": (revenue.revenue_by_product_line_all_orders, revenue.REVENUE_BY_PRODUCT_LINE_ALL_ORDERS_SQL),
     "line_year_status": (revenue.revenue_by_line_year_status, revenue.REVENUE_BY_LINE_YEAR_STATUS_SQL),
+    "sales_by_representative": (sales_by_representative, SALES_BY_REPRESENTATIVE_SQL),
 }
 
 
