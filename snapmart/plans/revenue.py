@@ -97,7 +97,7 @@ def enriched_lines(
     # Join first: a shuffled join on order_number leaves the lines clustered so
     # that de-duplicating on (order_number, product_code) needs no second shuffle.
     kept = distinct_lines(
-        lines.join(orders.select("order_number", "status", "order_date"), "order_number"),
+        in_small_parts(lines).join(orders.select("order_number", "status", "order_date"), "order_number"),
         ("status", "order_date"),
     )
     return kept.join(listed_products(products, product_lines), "product_code").select(
