@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapmart.plans.orders import SHIPPED, with_status
+from snapmart.plans.orders import SHIPPED, in_small_parts, with_status
 from snapmart.sources.tables import SourceTables
 
 
@@ -15,7 +15,7 @@ def bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame, ke
     Pairs are counted once for both directions and before any ranking, so a best-selling product costs its
     ranking one row for each other product.
     """
-    items = lines.select("order_number", "product_code").join(orders.select("order_number"), "order_number", "left_semi")
+    items = in_small_parts(lines.select("order_number", "product_code")).join(orders.select("order_number"), "order_number")
     items = items.distinct().join(products.select("product_code"), "product_code", "left_semi")
     others = items.select("order_number", F.col("product_code").alias("related_product_code"))
     pairs = items.join(others, "order_number").where("product_code < related_product_code")
