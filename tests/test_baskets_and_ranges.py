@@ -1,7 +1,11 @@
 """Frequent sets of products, and ranges of changed keys, on small cases."""
 
+from itertools import combinations
+
+from snapmart.plans import baskets
 from snapmart.plans.baskets import frequent_sets
 from snapmart.plans.key_ranges import changed_ranges, compared_keys
+from snapmart.session import Staged
 
 
 def test_each_part_of_a_frequent_set_is_listed(spark):
@@ -12,6 +16,17 @@ def test_each_part_of_a_frequent_set_is_listed(spark):
     assert frequent_sets(items.limit(0), 2).count() == 0
 
 
+def test_orders_are_stored_only_with_sets_that_can_grow(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "GROWN_PER_TASK", 40)
+    items = spark.range(30).selectExpr("id AS order_number", "explode(split('a b c d e f', ' ')) AS product_code")
+    before = list(Staged.stored)
+    found = {"".join(r.products): r.order_count for r in frequent_sets(items, 30).collect()}
+    assert found == {"".join(s): 30 for n in range(3, 7) for s in combinations("abcdef", n)}
+    # Each order holds 63 sets; the empty one and 15 others have two or more products after their last.
+    stored = [t.df.count() for t in Staged.stored if t not in before and "stage-orders-with-sets" in t.path]
+    assert sum(stored) == 30 * 16
+
+
 def ranges(keys):
     return sorted(tuple(r) for r in changed_ranges(keys).collect())
 
